@@ -118,6 +118,8 @@ def running(
 ) -> DataFrame:
     """Add one column per spec holding its running value per ``keys`` along ``order``.
 
+    ``order`` is a list of plain expressions sorted ascending, nulls first
+    (Spark's default, and the order of structs built from them).
     ``keys`` must not be null (callers filter or substitute first), so the
     carry join can use plain equality and keep the existing partitioning.
     ``bucket`` must be non-decreasing along ``order`` within a key.

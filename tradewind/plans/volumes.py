@@ -23,7 +23,7 @@ ARRIVAL_ORDER = ["arrival_ts", "seq"]
 
 
 def _order(cols: list[str]) -> list[Column]:
-    return [F.col(c).asc() for c in cols]
+    return [F.col(c) for c in cols]
 
 
 def _position(cols: list[str]) -> Column:
