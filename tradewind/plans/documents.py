@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradewind import schemas
 from tradewind.functions import documents, timestamps
 from tradewind.session import ensure_utc
+from tradewind.sinks.index_sink import bulk_request_lines
 from tradewind.sources import tables
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
@@ -223,3 +224,68 @@ def parse_index_payloads(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     upserts = tables.index_actions_once(spark, folder).filter(F.col("op") == schemas.UPSERT)
     return parse_trade_documents(upserts, ["seq", "index", "id"])
+
+
+def bulk_index_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk request lines for every applicable action of the log, one per seq.
+
+    :func:`tradewind.sinks.index_sink.write_bulk` sends these to an index
+    service in per-document order, with flush size, retries and backoff.
+    """
+    return bulk_request_lines(applicable_actions(tables.index_actions_once(spark, folder)))
+
+
+# DuckDB statements over the same tables that state what the jobs above return.
+
+_ROUTED_TRADES_CTE = """
+t AS (SELECT DISTINCT * FROM stock_trades),
+routed AS (
+  SELECT *,
+         CASE WHEN sector IN ('Finance', 'Technology') THEN 'tech-finance-stock-transaction'
+              ELSE 'other-stock-transaction' END AS index,
+         customer_id || '-' || symbol || '-' || CAST(epoch_us(transaction_timestamp) // 1000000 AS VARCHAR) AS id
+  FROM t)
+"""
+
+DOCUMENT_IDS_SQL = "WITH " + _ROUTED_TRADES_CTE + "SELECT seq, id FROM routed"
+
+SECTOR_INDEX_ROUTES_SQL = "WITH " + _ROUTED_TRADES_CTE + "SELECT seq, sector, index FROM routed"
+
+CURRENT_TRADE_DOCUMENTS_SQL = "WITH " + _ROUTED_TRADES_CTE + """,
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY index, id ORDER BY arrival_ts DESC, seq DESC) AS from_last
+  FROM routed WHERE id IS NOT NULL)
+SELECT index, id, seq, symbol, sector, industry, shares, share_price, customer_id, transaction_timestamp, purchase
+FROM ranked WHERE from_last = 1
+"""
+
+COLLIDING_DOCUMENT_IDS_SQL = "WITH " + _ROUTED_TRADES_CTE + """,
+ranked AS (
+  SELECT index, id, seq,
+         COUNT(*) OVER (PARTITION BY index, id) AS trades,
+         ROW_NUMBER() OVER (PARTITION BY index, id ORDER BY arrival_ts DESC, seq DESC) AS from_last
+  FROM routed WHERE id IS NOT NULL)
+SELECT index, id, trades::BIGINT AS trades, seq AS kept_seq FROM ranked WHERE from_last = 1 AND trades >= 2
+"""
+
+ROUTE_VOLUME_TOTALS_SQL = "WITH " + _ROUTED_TRADES_CTE + """
+SELECT index, COUNT(*)::BIGINT AS trades, SUM(shares)::BIGINT AS shares FROM routed GROUP BY index
+"""
+
+COMPACT_INDEX_ACTIONS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM index_actions WHERE op IN ('upsert', 'delete')),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY index, id ORDER BY seq DESC) AS from_last FROM a)
+SELECT index, id, seq, op, payload FROM r WHERE from_last = 1
+"""
+
+APPLY_INDEX_ACTIONS_SQL = """
+WITH c AS (""" + COMPACT_INDEX_ACTIONS_SQL + """)
+SELECT index, id, seq, payload FROM c WHERE op = 'upsert'
+"""
+
+INDEX_DOCUMENT_COUNTS_SQL = """
+WITH c AS (""" + COMPACT_INDEX_ACTIONS_SQL + """)
+SELECT index, COUNT(*) FILTER (WHERE op = 'upsert')::BIGINT AS documents,
+       COUNT(*) FILTER (WHERE op = 'delete')::BIGINT AS deleted
+FROM c GROUP BY index
+"""

@@ -15,14 +15,15 @@ from tradewind.operators.running import Running, running, time_bucket
 from tradewind.session import ensure_utc
 from tradewind.sources import tables
 
-ARRIVAL_ORDER = [F.col("arrival_ts"), F.col("seq")]
+def arrival_order():
+    return [F.col("arrival_ts"), F.col("seq")]
 
 
 def with_previous_price(trades: DataFrame) -> DataFrame:
     """Trades with a price, each with the price of the symbol's previous priced trade."""
     priced = trades.filter(F.col("share_price").isNotNull())
     return running(
-        priced, ["symbol"], ARRIVAL_ORDER, time_bucket(F.col("arrival_ts")),
+        priced, ["symbol"], arrival_order(), time_bucket(F.col("arrival_ts")),
         [Running("previous_price", "last", F.col("share_price"), previous=True)],
     )
 
@@ -40,7 +41,7 @@ def running_price_extremes(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     priced = tables.stock_trades_once(spark, folder).filter(F.col("share_price").isNotNull())
     out = running(
-        priced, ["symbol"], ARRIVAL_ORDER, time_bucket(F.col("arrival_ts")),
+        priced, ["symbol"], arrival_order(), time_bucket(F.col("arrival_ts")),
         [Running("low", "min", F.col("share_price")), Running("high", "max", F.col("share_price"))],
     )
     return out.select("seq", "symbol", "low", "high")
@@ -58,7 +59,7 @@ def customer_net_position(spark: SparkSession, folder: str) -> DataFrame:
     trades = tables.stock_trades_once(spark, folder).filter(F.col("customer_id").isNotNull())
     out = running(
         trades.withColumn("__signed", signed_shares()),
-        ["customer_id", "symbol"], ARRIVAL_ORDER, time_bucket(F.col("arrival_ts")),
+        ["customer_id", "symbol"], arrival_order(), time_bucket(F.col("arrival_ts")),
         [Running("net_shares", "sum", F.col("__signed"))],
     )
     return out.select("seq", "customer_id", "symbol", "net_shares")
@@ -76,3 +77,39 @@ def first_trade_per_customer(spark: SparkSession, folder: str) -> DataFrame:
         F.min_by(F.struct("seq", "symbol", "arrival_ts"), F.struct("arrival_ts", "seq")).alias("t")
     )
     return first.select("customer_id", "t.seq", "t.symbol", "t.arrival_ts")
+
+
+# DuckDB statements over the same tables that state what the jobs above return.
+
+CHANGED_PRICE_TICKS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades WHERE share_price IS NOT NULL),
+l AS (SELECT seq, symbol, share_price,
+             LAG(share_price) OVER (PARTITION BY symbol ORDER BY arrival_ts, seq) AS previous_price
+      FROM t)
+SELECT seq, symbol, share_price, previous_price FROM l
+WHERE previous_price IS NULL OR share_price <> previous_price
+"""
+
+RUNNING_PRICE_EXTREMES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades WHERE share_price IS NOT NULL)
+SELECT seq, symbol,
+       MIN(share_price) OVER w AS low,
+       MAX(share_price) OVER w AS high
+FROM t
+WINDOW w AS (PARTITION BY symbol ORDER BY arrival_ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CUSTOMER_NET_POSITION_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades WHERE customer_id IS NOT NULL)
+SELECT seq, customer_id, symbol,
+       SUM(CASE WHEN purchase THEN shares::BIGINT ELSE -shares::BIGINT END)
+         OVER (PARTITION BY customer_id, symbol ORDER BY arrival_ts, seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS net_shares
+FROM t
+"""
+
+FIRST_TRADE_PER_CUSTOMER_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades WHERE customer_id IS NOT NULL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY arrival_ts, seq) AS n FROM t)
+SELECT customer_id, seq, symbol, arrival_ts FROM r WHERE n = 1
+"""

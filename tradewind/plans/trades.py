@@ -111,3 +111,62 @@ def trade_event_lag(spark: SparkSession, folder: str) -> DataFrame:
         lag.alias("lag_seconds"),
         (lag > F.lit(float(schemas.WATERMARK_SECONDS))).alias("late"),
     )
+
+
+# DuckDB statements over the same tables that state what the jobs above return.
+
+REPLAY_DEDUP_TRADES_SQL = """
+SELECT DISTINCT seq, arrival_ts, symbol, sector, industry, shares, share_price, customer_id,
+       transaction_timestamp, purchase
+FROM stock_trades
+"""
+
+VALIDATE_STOCK_TRADES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades),
+r AS (
+  SELECT seq, CASE WHEN symbol IS NULL THEN 'symbol'
+                   WHEN sector IS NULL THEN 'sector'
+                   WHEN industry IS NULL THEN 'industry'
+                   WHEN shares IS NULL THEN 'shares'
+                   WHEN share_price IS NULL THEN 'share_price'
+                   WHEN customer_id IS NULL THEN 'customer_id'
+                   WHEN transaction_timestamp IS NULL THEN 'transaction_timestamp'
+                   WHEN purchase IS NULL THEN 'purchase' END AS reason
+  FROM t)
+SELECT seq, reason IS NULL AS valid, reason FROM r
+"""
+
+FORMAT_TRADE_TIMESTAMPS_SQL = """
+WITH t AS (SELECT DISTINCT seq, transaction_timestamp AS ts FROM stock_trades WHERE transaction_timestamp IS NOT NULL),
+f AS (SELECT seq, ts, epoch_us(ts) % 1000000 AS us, second(ts) AS s FROM t)
+SELECT seq,
+       CASE WHEN s = 0 AND us = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M')
+            WHEN us = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%S')
+            WHEN us % 1000 = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%S') || '.' || lpad(CAST(us // 1000 AS VARCHAR), 3, '0')
+            ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S') || '.' || lpad(CAST(us AS VARCHAR), 6, '0') END AS topic_text,
+       CASE WHEN us = 0 THEN strftime(ts, '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(ts, '%Y-%m-%dT%H:%M:%S') || '.' || rtrim(lpad(CAST(us AS VARCHAR), 6, '0'), '0') END
+         AS document_text
+FROM f
+"""
+
+TRADE_EVENT_EPOCHS_SQL = """
+WITH t AS (SELECT DISTINCT seq, transaction_timestamp AS ts FROM stock_trades WHERE transaction_timestamp IS NOT NULL)
+SELECT seq,
+       make_timestamp(epoch_us(ts) - 28800000000)::TIMESTAMPTZ AS event_ts,
+       (epoch_us(ts) - 28800000000) // 1000000 AS event_epoch,
+       epoch_us(ts) // 1000000 AS id_epoch
+FROM t
+"""
+
+TRADE_LOCAL_DATES_SQL = """
+WITH t AS (SELECT DISTINCT seq, transaction_timestamp AS ts FROM stock_trades WHERE transaction_timestamp IS NOT NULL)
+SELECT seq, CAST(ts AS DATE) AS trade_date, strftime(ts, '%Y-%m-%d') AS date_text FROM t
+"""
+
+TRADE_EVENT_LAG_SQL = """
+WITH t AS (SELECT DISTINCT seq, arrival_ts, transaction_timestamp AS ts FROM stock_trades
+           WHERE transaction_timestamp IS NOT NULL),
+l AS (SELECT seq, (epoch_us(arrival_ts) - (epoch_us(ts) - 28800000000)) / 1000000.0 AS lag_seconds FROM t)
+SELECT seq, lag_seconds::DOUBLE AS lag_seconds, lag_seconds > 60 AS late FROM l
+"""

@@ -193,3 +193,88 @@ def distinct_industries(spark: SparkSession, folder: str) -> DataFrame:
     return companies.groupBy("industry").agg(
         F.count(F.lit(1)).alias("companies"), F.count_distinct("symbol").alias("symbols")
     )
+
+
+# DuckDB statements over the same tables that state what the jobs above return.
+
+SHARE_VOLUME_TOTALS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades),
+o AS (
+  SELECT symbol, industry, shares, seq,
+         FIRST_VALUE(industry) OVER (PARTITION BY symbol ORDER BY arrival_ts, seq
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_industry,
+         ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY arrival_ts DESC, seq DESC) AS from_last
+  FROM t)
+SELECT symbol, ANY_VALUE(first_industry) AS industry, SUM(shares)::BIGINT AS shares,
+       COUNT(*)::BIGINT AS trades, MAX(CASE WHEN from_last = 1 THEN seq END) AS last_seq
+FROM o GROUP BY symbol
+"""
+
+RUNNING_SHARE_VOLUME_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades)
+SELECT seq, symbol,
+       FIRST_VALUE(industry) OVER (PARTITION BY symbol ORDER BY arrival_ts, seq
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS industry,
+       SUM(shares) OVER (PARTITION BY symbol ORDER BY arrival_ts, seq
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS running_shares
+FROM t
+"""
+
+TOP_SYMBOLS_PER_INDUSTRY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades),
+o AS (
+  SELECT symbol, shares, arrival_ts, seq,
+         FIRST_VALUE(industry) OVER (PARTITION BY symbol ORDER BY arrival_ts, seq
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS industry,
+         ROW_NUMBER() OVER (PARTITION BY symbol ORDER BY arrival_ts DESC, seq DESC) AS from_last
+  FROM t),
+s AS (
+  SELECT symbol, ANY_VALUE(industry) AS industry, SUM(shares)::BIGINT AS shares,
+         MAX(CASE WHEN from_last = 1 THEN arrival_ts END) AS last_ts,
+         MAX(CASE WHEN from_last = 1 THEN seq END) AS last_seq
+  FROM o GROUP BY symbol),
+r AS (
+  SELECT industry, symbol, shares,
+         ROW_NUMBER() OVER (PARTITION BY industry ORDER BY shares DESC, last_ts, last_seq) AS rank
+  FROM s)
+SELECT industry, rank::INTEGER AS rank, symbol, shares FROM r WHERE rank <= 5
+"""
+
+LEADERBOARD_LINES_SQL = """
+WITH top AS (""" + TOP_SYMBOLS_PER_INDUSTRY_SQL + """)
+SELECT industry,
+       industry || ' -- ' || STRING_AGG(symbol || ':' || CAST(shares AS VARCHAR), ', ' ORDER BY rank) AS line
+FROM top WHERE industry IS NOT NULL GROUP BY industry
+"""
+
+SHARE_VOLUME_JSON_SQL = """
+WITH s AS (""" + SHARE_VOLUME_TOTALS_SQL + """)
+SELECT symbol, json_object('symbol', symbol, 'shares', shares, 'industry', industry)::VARCHAR AS json FROM s
+"""
+
+TOP_CUSTOMERS_PER_INDUSTRY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades),
+c AS (
+  SELECT industry, customer_id, SUM(shares)::BIGINT AS shares FROM t
+  WHERE customer_id IS NOT NULL AND industry IS NOT NULL GROUP BY industry, customer_id),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY industry ORDER BY shares DESC, customer_id) AS rank FROM c)
+SELECT industry, rank::INTEGER AS rank, customer_id, shares FROM r WHERE rank <= 5
+"""
+
+SYMBOL_INDUSTRY_CONFLICTS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM stock_trades),
+o AS (
+  SELECT symbol, industry,
+         FIRST_VALUE(industry) OVER (PARTITION BY symbol ORDER BY arrival_ts, seq
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_industry
+  FROM t)
+SELECT symbol, COUNT(DISTINCT industry)::BIGINT AS industries, ANY_VALUE(first_industry) AS first_industry,
+       COUNT(*)::BIGINT AS trades
+FROM o GROUP BY symbol HAVING COUNT(DISTINCT industry) >= 2
+"""
+
+DISTINCT_INDUSTRIES_SQL = """
+SELECT industry, COUNT(*)::BIGINT AS companies, COUNT(DISTINCT symbol)::BIGINT AS symbols
+FROM listed_companies GROUP BY industry
+"""
