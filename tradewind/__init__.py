@@ -18,6 +18,26 @@ Packages:
 * ``sinks``     -- document-index and topic-folder writers.
 """
 
+import sys
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+
+def _ship_code_by_value() -> None:
+    """Pickle this package's functions by value into Python tasks.
+
+    The few Python stages (Avro bodies, the leaderboard fold, streaming
+    state) run functions of this package on executors.  Registering the
+    package with PySpark's cloudpickle sends their code along with the task,
+    so executors need no installed copy; ``--py-files`` works as well.
+    """
+    from pyspark import cloudpickle
+
+    register = getattr(cloudpickle, "register_pickle_by_value", None)
+    if register is not None:
+        register(sys.modules[__name__])
+
+
+_ship_code_by_value()

@@ -18,9 +18,16 @@ levels, the classic parallel prefix scan:
    the large side is not shuffled again; AQE broadcasts the carry table when
    its measured size is small.
 
-Supported aggregates are the monoids ``sum``, ``min``, ``max``, ``count`` and
-``last`` (the last non-null value along the order).  ``previous=True`` gives
-the value over the rows strictly before the current one.
+Supported aggregates are the monoids ``sum``, ``min``, ``max``, ``count``,
+``last`` (the last non-null value along the order) and ``first`` (the value
+of the key's first row, null or not).  ``previous=True`` gives the value over
+the rows strictly before the current one.
+
+Piece totals are a hash aggregate with map-side combine, so they move a
+few rows per piece, not the input; only the piece windows shuffle the rows.
+The input is read by both branches, so an expensive upstream step (a Python
+decode) should be materialised first (:func:`tradewind.session.materialize`);
+a shuffle upstream, such as a dedup, is reused by Spark.
 """
 
 from __future__ import annotations
@@ -32,7 +39,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import timestamps
 
-_KINDS = ("sum", "min", "max", "count", "last")
+_KINDS = ("sum", "min", "max", "count", "last", "first")
 
 DEFAULT_BUCKET_SECONDS = 900
 
@@ -60,6 +67,8 @@ def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
 
 def _local(spec: Running, window: Window) -> Column:
     frame = window.rowsBetween(Window.unboundedPreceding, -1 if spec.previous else Window.currentRow)
+    if spec.kind == "first":
+        return F.first(F.struct(spec.value.alias("v"))).over(frame)
     if spec.kind == "sum":
         return F.sum(spec.value).over(frame)
     if spec.kind == "count":
@@ -72,6 +81,8 @@ def _local(spec: Running, window: Window) -> Column:
 
 
 def _piece_total(spec: Running, order_key: Column) -> Column:
+    if spec.kind == "first":
+        return F.min_by(F.struct(spec.value.alias("v")), order_key)
     if spec.kind == "sum":
         return F.sum(spec.value)
     if spec.kind == "count":
@@ -86,6 +97,8 @@ def _piece_total(spec: Running, order_key: Column) -> Column:
 def _carry(spec: Running, col: str, window: Window) -> Column:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     c = F.col(col)
+    if spec.kind == "first":
+        return F.first(c).over(earlier)
     if spec.kind in ("sum", "count"):
         return F.sum(c).over(earlier)
     if spec.kind == "min":
@@ -106,6 +119,8 @@ def _combine(spec: Running, local: Column, carry: Column) -> Column:
         return F.least(local, carry)
     if spec.kind == "max":
         return F.greatest(local, carry)
+    if spec.kind == "first":
+        return F.coalesce(carry, local)["v"]
     return F.coalesce(local, carry)
 
 

@@ -20,6 +20,9 @@ from tradewind.sources import tables
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
 
+# Columns that decide a trade's index and document id.
+ROUTE_COLUMNS = ["sector", "customer_id", "symbol", "transaction_timestamp"]
+
 # Action kinds the index applies; anything else is reported, not applied.
 APPLIED_OPS = (schemas.UPSERT, schemas.DELETE)
 
@@ -35,13 +38,13 @@ def with_routes(trades: DataFrame) -> DataFrame:
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each trade's document id."""
     ensure_utc(spark)
-    return with_routes(tables.stock_trades_once(spark, folder)).select("seq", "id")
+    return with_routes(tables.stock_trades_once(spark, folder, ROUTE_COLUMNS)).select("seq", "id")
 
 
 def sector_index_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Each trade's target index by sector."""
     ensure_utc(spark)
-    return with_routes(tables.stock_trades_once(spark, folder)).select("seq", "sector", "index")
+    return with_routes(tables.stock_trades_once(spark, folder, ROUTE_COLUMNS)).select("seq", "sector", "index")
 
 
 def index_actions_for(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,7 +67,7 @@ def index_actions_for(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
 def trade_index_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert actions for the document indexes, one per trade that has an id."""
     ensure_utc(spark)
-    actions, _ = index_actions_for(tables.stock_trades_once(spark, folder))
+    actions, _ = index_actions_for(tables.stock_trades_once(spark, folder, schemas.TRADE_COLUMNS))
     return actions
 
 
@@ -97,7 +100,8 @@ def current_trade_documents(spark: SparkSession, folder: str) -> DataFrame:
 def colliding_document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """(index, id) pairs held by two or more trades, and the seq that survives."""
     ensure_utc(spark)
-    routed = with_routes(tables.stock_trades_once(spark, folder)).filter(F.col("id").isNotNull())
+    routed = with_routes(tables.stock_trades_once(spark, folder, [*ROUTE_COLUMNS, "arrival_ts"]))
+    routed = routed.filter(F.col("id").isNotNull())
     pos = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     grouped = routed.groupBy("index", "id").agg(
         F.count(F.lit(1)).alias("trades"), F.max_by("seq", pos).alias("kept_seq")
@@ -108,7 +112,7 @@ def colliding_document_ids(spark: SparkSession, folder: str) -> DataFrame:
 def route_volume_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Trade count and 64-bit share volume sent to each index."""
     ensure_utc(spark)
-    routed = with_routes(tables.stock_trades_once(spark, folder))
+    routed = with_routes(tables.stock_trades_once(spark, folder, [*ROUTE_COLUMNS, "shares"]))
     return routed.groupBy("index").agg(
         F.count(F.lit(1)).alias("trades"), F.sum(F.col("shares").cast("long")).alias("shares")
     )
@@ -222,7 +226,8 @@ def parse_trade_documents(df: DataFrame, keep: list[str], payload_col: str = "pa
 def parse_index_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert actions' JSON documents parsed back into typed trades, with a status."""
     ensure_utc(spark)
-    upserts = tables.index_actions_once(spark, folder).filter(F.col("op") == schemas.UPSERT)
+    upserts = tables.index_actions_once(spark, folder, ["index", "id", "op", "payload"])
+    upserts = upserts.filter(F.col("op") == schemas.UPSERT)
     return parse_trade_documents(upserts, ["seq", "index", "id"])
 
 
@@ -232,7 +237,8 @@ def bulk_index_requests(spark: SparkSession, folder: str) -> DataFrame:
     :func:`tradewind.sinks.index_sink.write_bulk` sends these to an index
     service in per-document order, with flush size, retries and backoff.
     """
-    return bulk_request_lines(applicable_actions(tables.index_actions_once(spark, folder)))
+    actions = tables.index_actions_once(spark, folder, ["index", "id", "op", "payload"])
+    return bulk_request_lines(applicable_actions(actions))
 
 
 # DuckDB statements over the same tables that state what the jobs above return.

@@ -42,13 +42,13 @@ PURCHASE_JSON_DDL = ", ".join(
 
 def mask_card_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase's card number with all but its fourth group masked."""
-    purchases = tables.store_purchases_once(spark, folder)
+    purchases = tables.store_purchases_once(spark, folder, ["credit_card_number"])
     return purchases.select("purchase_id", cards.mask_card(F.col("credit_card_number")).alias("masked_card"))
 
 
 def valid_card_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases whose card number is four groups of four digits."""
-    purchases = tables.store_purchases_once(spark, folder)
+    purchases = tables.store_purchases_once(spark, folder, ["customer_id", "credit_card_number"])
     return purchases.filter(cards.card_is_valid(F.col("credit_card_number"))).select(
         "purchase_id", "customer_id", "credit_card_number"
     )

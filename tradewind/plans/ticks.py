@@ -31,7 +31,7 @@ def with_previous_price(trades: DataFrame) -> DataFrame:
 def changed_price_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, the trades whose price differs from the symbol's previous price."""
     ensure_utc(spark)
-    ticks = with_previous_price(tables.stock_trades_once(spark, folder))
+    ticks = with_previous_price(tables.stock_trades_once(spark, folder, ["arrival_ts", "symbol", "share_price"]))
     changed = F.col("previous_price").isNull() | (F.col("share_price") != F.col("previous_price"))
     return ticks.filter(changed).select("seq", "symbol", "share_price", "previous_price")
 
@@ -39,7 +39,8 @@ def changed_price_ticks(spark: SparkSession, folder: str) -> DataFrame:
 def running_price_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Running lowest and highest price of each symbol after every priced trade."""
     ensure_utc(spark)
-    priced = tables.stock_trades_once(spark, folder).filter(F.col("share_price").isNotNull())
+    priced = tables.stock_trades_once(spark, folder, ["arrival_ts", "symbol", "share_price"])
+    priced = priced.filter(F.col("share_price").isNotNull())
     out = running(
         priced, ["symbol"], arrival_order(), time_bucket(F.col("arrival_ts")),
         [Running("low", "min", F.col("share_price")), Running("high", "max", F.col("share_price"))],
@@ -56,7 +57,9 @@ def signed_shares():
 def customer_net_position(spark: SparkSession, folder: str) -> DataFrame:
     """Running net share position per (customer, symbol) after every trade."""
     ensure_utc(spark)
-    trades = tables.stock_trades_once(spark, folder).filter(F.col("customer_id").isNotNull())
+    trades = tables.stock_trades_once(
+        spark, folder, ["arrival_ts", "customer_id", "symbol", "shares", "purchase"]
+    ).filter(F.col("customer_id").isNotNull())
     out = running(
         trades.withColumn("__signed", signed_shares()),
         ["customer_id", "symbol"], arrival_order(), time_bucket(F.col("arrival_ts")),

@@ -55,8 +55,9 @@ def write_validated(spark: SparkSession, folder: str, clean_path: str, quarantin
     quarantine.write.mode("overwrite").parquet(quarantine_path)
 
 
-def _with_time(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.stock_trades_once(spark, folder).filter(F.col("transaction_timestamp").isNotNull())
+def _with_time(spark: SparkSession, folder: str, columns: list[str] = ()) -> DataFrame:
+    trades = tables.stock_trades_once(spark, folder, ["transaction_timestamp", *columns])
+    return trades.filter(F.col("transaction_timestamp").isNotNull())
 
 
 def format_trade_timestamps(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +95,7 @@ def trade_local_dates(spark: SparkSession, folder: str) -> DataFrame:
 def trade_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each trade as the compact JSON document the indexes store."""
     ensure_utc(spark)
-    return tables.stock_trades_once(spark, folder).select(
+    return tables.stock_trades_once(spark, folder, schemas.TRADE_COLUMNS).select(
         "seq", documents.trade_document().alias("document")
     )
 
@@ -106,7 +107,7 @@ def trade_event_lag(spark: SparkSession, folder: str) -> DataFrame:
     lag = (
         F.unix_micros(F.col("arrival_ts")) - timestamps.event_micros(F.col("transaction_timestamp"))
     ) / F.lit(float(timestamps.MICROS_PER_SECOND))
-    return _with_time(spark, folder).select(
+    return _with_time(spark, folder, ["arrival_ts"]).select(
         "seq",
         lag.alias("lag_seconds"),
         (lag > F.lit(float(schemas.WATERMARK_SECONDS))).alias("late"),

@@ -21,6 +21,9 @@ from tradewind.sources import tables
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
 
+# Columns the volume jobs read from the trade table (with seq).
+VOLUME_COLUMNS = ["symbol", "industry", "shares", "arrival_ts"]
+
 
 def _order(cols: list[str]) -> list[Column]:
     return [F.col(c) for c in cols]
@@ -50,7 +53,7 @@ def volume_totals(trades: DataFrame, order_cols: list[str] = ARRIVAL_ORDER) -> D
 def share_volume_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total share volume per symbol, with its first trade's industry and latest seq."""
     ensure_utc(spark)
-    totals = volume_totals(tables.stock_trades_once(spark, folder))
+    totals = volume_totals(tables.stock_trades_once(spark, folder, VOLUME_COLUMNS))
     return totals.select("symbol", "industry", "shares", "trades", "last_seq")
 
 
@@ -59,27 +62,26 @@ def running_volumes(
 ) -> DataFrame:
     """Each trade with its symbol's running 64-bit volume and first-trade industry.
 
-    The running sum is the two-level prefix scan of
-    :mod:`tradewind.operators.running` (balanced on a hot symbol); the
-    first-trade industry is a per-symbol aggregate joined back on symbol,
-    which AQE turns into a broadcast when the symbol table measures small.
+    Both are prefix aggregates of the two-level scan in
+    :mod:`tradewind.operators.running` (balanced on a hot symbol), computed
+    in one pass over one shuffle of the trades.
     """
-    pos = _position(order_cols)
-    firsts = trades.groupBy("symbol").agg(F.min_by("industry", pos).alias("first_industry"))
-    with_running = running(
+    return running(
         trades.withColumn("__shares", F.col("shares").cast("long")),
         keys=["symbol"],
         order=_order(order_cols),
         bucket=time_bucket(F.col(time_col)),
-        specs=[Running("running_shares", "sum", F.col("__shares"))],
+        specs=[
+            Running("running_shares", "sum", F.col("__shares")),
+            Running("first_industry", "first", F.col("industry")),
+        ],
     ).drop("__shares")
-    return with_running.join(firsts, on="symbol", how="inner")
 
 
 def running_share_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Running share volume of each symbol after every trade."""
     ensure_utc(spark)
-    rv = running_volumes(tables.stock_trades_once(spark, folder))
+    rv = running_volumes(tables.stock_trades_once(spark, folder, VOLUME_COLUMNS))
     return rv.select("seq", "symbol", F.col("first_industry").alias("industry"), "running_shares")
 
 
@@ -94,7 +96,7 @@ def top_symbols(totals: DataFrame, n: int = schemas.TOP_N) -> DataFrame:
 def top_symbols_per_industry(spark: SparkSession, folder: str) -> DataFrame:
     """Current top-5 symbols by total share volume in each industry."""
     ensure_utc(spark)
-    return top_symbols(volume_totals(tables.stock_trades_once(spark, folder)))
+    return top_symbols(volume_totals(tables.stock_trades_once(spark, folder, VOLUME_COLUMNS)))
 
 
 def leaderboard_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +140,8 @@ def change_log(
 def top_symbols_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Change log of each industry's top-5 list over the landed trades."""
     ensure_utc(spark)
-    return change_log(tables.stock_trades_once(spark, folder), ARRIVAL_ORDER, ["seq"], "arrival_ts")
+    trades = tables.stock_trades_once(spark, folder, VOLUME_COLUMNS)
+    return change_log(trades, ARRIVAL_ORDER, ["seq"], "arrival_ts")
 
 
 def share_volume_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +156,7 @@ def share_volume_json(spark: SparkSession, folder: str) -> DataFrame:
 def top_customers_per_industry(spark: SparkSession, folder: str) -> DataFrame:
     """Top-5 customers by traded share volume in each industry."""
     ensure_utc(spark)
-    trades = tables.stock_trades_once(spark, folder).filter(
+    trades = tables.stock_trades_once(spark, folder, ["industry", "customer_id", "shares"]).filter(
         F.col("customer_id").isNotNull() & F.col("industry").isNotNull()
     )
     per_customer = trades.groupBy("industry", "customer_id").agg(
@@ -173,7 +176,7 @@ def symbol_industry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """
     ensure_utc(spark)
     pos = _position(ARRIVAL_ORDER)
-    trades = tables.stock_trades_once(spark, folder)
+    trades = tables.stock_trades_once(spark, folder, ["symbol", "industry", "arrival_ts"])
     per_pair = trades.groupBy("symbol", "industry").agg(
         F.count(F.lit(1)).alias("n"), F.min(pos).alias("first_pos")
     )

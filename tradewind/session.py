@@ -9,9 +9,10 @@ settings a cluster deployment should start with.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -55,16 +56,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (the folder every executor
-    can reach); the setting is read from the session and never invented here.
+    can reach), read from the session.  Only a local-mode session without the
+    setting gets a fresh folder of its own, since there every task runs on
+    this machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="tradewind-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one run of ``name``."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as parquet in the shared checkpoint folder and read it back.
+
+    Used where a plan reads an expensive input (a Python decode) in several
+    branches: the input is computed once, lineage is cut, and a lost executor
+    costs a re-read of the table, not a re-run of the decode.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
