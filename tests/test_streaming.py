@@ -142,3 +142,99 @@ def test_current_documents_ignore_replays(spark, scratch):
     once = documents.apply_actions(actions)
     twice = documents.apply_actions(actions.unionByName(actions))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def _trade_stream(spark, source):
+    return (spark.readStream.schema(schemas.STOCK_TRADES_SCHEMA)
+            .option("maxFilesPerTrigger", 1).parquet(source).dropDuplicates(["seq"]))
+
+
+def test_windowed_activity_stream_emits_closed_windows_once(spark, scratch):
+    folder = table_folder("sf0.01")
+    files = _split(f"{folder}/stock_trades.parquet", "arrival_ts, seq", scratch, 3)
+    # A made-up trade far past the last arrival, so the watermark closes every real window.
+    sentinel = os.path.join(scratch, "part-999.parquet")
+    duckdb.sql(
+        f"COPY (SELECT 999999999 AS seq, TIMESTAMPTZ '2030-01-01 00:00:00+00' AS arrival_ts, * EXCLUDE (seq, arrival_ts) "
+        f"FROM (SELECT * FROM '{folder}/stock_trades.parquet' LIMIT 1)) TO '{sentinel}' (FORMAT PARQUET)")
+    os.utime(sentinel, (1_800_000_000, 1_800_000_000))
+    files.append(sentinel)
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("source", "out", "ckpt"))
+
+    def start():
+        return jobs.write_stream(jobs.windowed_activity_stream(_trade_stream(spark, source)), out, ckpt, "windows")
+
+    _run_twice(start, files, source, 2)
+    streamed = spark.read.parquet(out).drop("batch_id")
+    from tradewind.plans import activity
+
+    batch = activity.windowed_customer_activity(spark, folder)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+
+
+def test_late_trades_are_dropped_in_event_time(spark, scratch):
+    import datetime as dt
+
+    # Made-up trades: event times 0 s and 2,000 s, then a trade at 5 s arriving later.
+    local = dt.datetime(2024, 1, 1, 8, 0, 0)
+    rows = [
+        [(1, local, local + dt.timedelta(seconds=0)), (2, local, local + dt.timedelta(seconds=2000))],
+        [(3, local, local + dt.timedelta(seconds=2001))],
+        [(4, local, local + dt.timedelta(seconds=5))],
+    ]
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    for i, batch in enumerate(rows):
+        df = spark.createDataFrame(
+            [(seq, arrival, "S", "Finance", "X", 10, 1.0, "C", ts, True) for seq, arrival, ts in batch],
+            schemas.STOCK_TRADES_SCHEMA)
+        df.coalesce(1).write.parquet(os.path.join(scratch, f"b{i}"))
+        for name in os.listdir(os.path.join(scratch, f"b{i}")):
+            if name.endswith(".parquet"):
+                target = os.path.join(source, f"part-{i:03d}.parquet")
+                os.link(os.path.join(scratch, f"b{i}", name), target)
+                os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    trades = spark.readStream.schema(schemas.STOCK_TRADES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    q = jobs.write_stream(jobs.event_time_windows_stream(trades), os.path.join(scratch, "out"),
+                          os.path.join(scratch, "ckpt"), "late")
+    q.processAllAvailable()
+    drops = jobs.dropped_by_watermark(q)
+    q.stop()
+    assert sum(d["dropped"] for d in drops) > 0
+    assert drops[0]["dropped"] == 0
+
+
+def test_share_volume_totals_stream(spark, scratch):
+    folder = table_folder("sf0.01")
+    files = _split(f"{folder}/stock_trades.parquet", "arrival_ts, seq", scratch, 3)
+    source, out, ckpt = (os.path.join(scratch, n) for n in ("source", "out", "ckpt"))
+
+    def start():
+        return jobs.write_updates(jobs.share_volume_totals_stream(_trade_stream(spark, source)), out, ckpt, "totals")
+
+    _run_twice(start, files, source, 1)
+    from tradewind.plans import volumes
+
+    streamed = jobs.latest_per_key(out, spark, ["symbol"]).select("symbol", "industry", "shares", "trades", "last_seq")
+    batch = volumes.share_volume_totals(spark, folder)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+
+
+def test_apply_actions_stream(spark, scratch):
+    folder = table_folder("sf0.01")
+    files = _split(f"{folder}/index_actions.parquet", "seq", scratch, 4)
+    source, log, report, ckpt = (os.path.join(scratch, n) for n in ("source", "log", "report", "ckpt"))
+
+    def start():
+        actions = spark.readStream.schema(schemas.INDEX_ACTIONS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+        return jobs.apply_actions_stream(actions, log, report, ckpt)
+
+    _run_twice(start, files, source, 2)
+    streamed = jobs.indexed_documents(spark, log)
+    batch = documents.apply_index_actions(spark, folder)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+    unknown = spark.read.parquet(report).select("seq").distinct().count()
+    assert unknown == documents.unknown_actions(spark, folder).count()
