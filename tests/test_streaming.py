@@ -120,6 +120,7 @@ def test_keyed_streams_equal_batch(spark, scratch):
         "ticks": (jobs.changed_price_ticks_stream, ticks.changed_price_ticks),
         "extremes": (jobs.running_price_extremes_stream, ticks.running_price_extremes),
         "net": (jobs.customer_net_position_stream, ticks.customer_net_position),
+        "first": (jobs.first_trade_per_customer_stream, ticks.first_trade_per_customer),
     }
     for name, (stream_fn, batch_fn) in cases.items():
         out, ckpt = os.path.join(scratch, f"{name}-out"), os.path.join(scratch, f"{name}-ckpt")
