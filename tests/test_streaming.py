@@ -239,3 +239,28 @@ def test_apply_actions_stream(spark, scratch):
     assert streamed.exceptAll(batch).count() == 0
     unknown = spark.read.parquet(report).select("seq").distinct().count()
     assert unknown == documents.unknown_actions(spark, folder).count()
+
+
+def test_activity_news_stream_runs(spark, scratch):
+    folder = table_folder("sf0.001")
+    writers = load_writer_schemas(tables.schema_registry(spark, folder))
+    trade_files = _split(f"{folder}/trade_messages.parquet", "timestamp, partition, \"offset\"",
+                         os.path.join(scratch), 2)
+    news_dir = os.path.join(scratch, "news_parts")
+    os.makedirs(news_dir)
+    news_files = _split(f"{folder}/news_messages.parquet", "timestamp, partition, \"offset\"", news_dir, 2)
+    t_src, n_src = os.path.join(scratch, "t_src"), os.path.join(scratch, "n_src")
+    _stage(trade_files, t_src, 2)
+    _stage(news_files, n_src, 2)
+    lines_path, quarantine, ckpt = (os.path.join(scratch, n) for n in ("lines", "quarantine", "ckpt"))
+    q = jobs.activity_news_job(
+        jobs.topic_folder(spark, t_src, 1), jobs.topic_folder(spark, n_src, 1), writers,
+        lines_path, quarantine, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    lines = spark.read.parquet(lines_path)
+    assert lines.count() > 0
+    assert lines.filter(~F.col("line").rlike(" purchased -?[0-9]+ related to news: ")).count() == 0
+    errors = spark.read.parquet(os.path.join(quarantine, "trades")).count()
+    expected = topics.decode_error_reports(spark, folder).filter(F.col("topic") == "market.trades").count()
+    assert errors == expected
