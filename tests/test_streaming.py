@@ -264,3 +264,25 @@ def test_activity_news_stream_runs(spark, scratch):
     errors = spark.read.parquet(os.path.join(quarantine, "trades")).count()
     expected = topics.decode_error_reports(spark, folder).filter(F.col("topic") == "market.trades").count()
     assert errors == expected
+
+
+def test_land_news_topic_stream_equals_batch(spark, scratch):
+    from tradewind.sources.topics import NEWS
+
+    folder = table_folder("sf0.01")
+    files = _split(f"{folder}/news_messages.parquet", "timestamp, partition, \"offset\"", scratch, 3)
+    source = os.path.join(scratch, "source")
+    writers = load_writer_schemas(tables.schema_registry(spark, folder))
+    out, quarantine, ckpt = (os.path.join(scratch, n) for n in ("table", "quarantine", "ckpt"))
+
+    def start():
+        raw = jobs.topic_folder(spark, source, max_files_per_trigger=1)
+        return jobs.land_topic(raw, writers, NEWS, out, quarantine, ckpt)
+
+    _run_twice(start, files, source, 1)
+    streamed = spark.read.parquet(out).drop("batch_id")
+    batch = topics.land_news_topic(spark, folder)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+    errors = spark.read.parquet(quarantine).count()
+    assert errors == topics.decode_error_reports(spark, folder).filter(F.col("topic") == "market.news").count()
