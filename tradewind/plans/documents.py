@@ -175,51 +175,52 @@ def parse_trade_documents(df: DataFrame, keep: list[str], payload_col: str = "pa
     The payload is parsed once into a VARIANT column, so each field's JSON
     type is checked exactly (a quoted number is not a number) without a
     Python step.  ``status`` is 'null', 'malformed' or 'ok'; fields are
-    filled only for 'ok'.
+    filled only for 'ok'.  Each step is its own projection, so the checks
+    are evaluated once per row rather than once per output column.
     """
-    parsed = df.select(*keep, payload_col, F.try_parse_json(F.col(payload_col)).alias("__v"))
     v = F.col("__v")
-
-    def field(name: str):
-        return F.try_variant_get(v, f"$.{name}", "variant")
-
-    def kind(name: str):
-        return F.schema_of_variant(field(name))
-
-    strings = {w: F.try_variant_get(v, f"$.{w}", "string") for w in ("symbol", "sector", "industry", "customerId", "transactionTimestamp")}
-    shares = F.try_variant_get(v, "$.shares", "bigint")
-    price = F.try_variant_get(v, "$.sharePrice", "double")
-    purchase = F.try_variant_get(v, "$.purchase", "boolean")
-    ts = timestamps.parse_local_date_time(strings["transactionTimestamp"])
-    ok = F.schema_of_variant(v).startswith("OBJECT")
-    for w in strings:
-        ok = ok & F.coalesce(kind(w) == "STRING", F.lit(False))
+    texts = ("symbol", "sector", "industry", "customerId", "transactionTimestamp")
+    parsed = df.select(*keep, F.col(payload_col).isNull().alias("__null"),
+                       F.try_parse_json(F.col(payload_col)).alias("__v"))
+    typed = parsed.select(
+        *keep, "__null",
+        F.schema_of_variant(v).startswith("OBJECT").alias("__object"),
+        *[F.schema_of_variant(F.try_variant_get(v, f"$.{w}", "variant")).alias(f"__k_{w}")
+          for w in (*texts, "shares", "sharePrice", "purchase")],
+        *[F.try_variant_get(v, f"$.{w}", "string").alias(f"__s_{w}") for w in texts],
+        F.try_variant_get(v, "$.shares", "bigint").alias("__shares"),
+        F.try_variant_get(v, "$.sharePrice", "double").alias("__price"),
+        F.try_variant_get(v, "$.purchase", "boolean").alias("__purchase"),
+    ).withColumn("__ts", timestamps.parse_local_date_time(F.col("__s_transactionTimestamp")))
+    ok = F.col("__object")
+    for w in texts:
+        ok = ok & (F.col(f"__k_{w}") == "STRING")
     ok = (
         ok
-        & F.coalesce(kind("shares").rlike(_INTEGRAL), F.lit(False))
-        & F.coalesce(shares.between(INT_MIN, INT_MAX), F.lit(False))
-        & F.coalesce(kind("sharePrice").rlike(_NUMBER), F.lit(False))
-        & F.coalesce(kind("purchase") == "BOOLEAN", F.lit(False))
-        & ts.isNotNull()
+        & F.col("__k_shares").rlike(_INTEGRAL)
+        & F.col("__shares").between(INT_MIN, INT_MAX)
+        & F.col("__k_sharePrice").rlike(_NUMBER)
+        & (F.col("__k_purchase") == "BOOLEAN")
+        & F.col("__ts").isNotNull()
     )
-    ok = F.coalesce(ok, F.lit(False))
-    status = (
-        F.when(F.col(payload_col).isNull(), F.lit("null"))
-        .when(ok, F.lit("ok"))
-        .otherwise(F.lit("malformed"))
+    checked = typed.withColumn(
+        "status",
+        F.when(F.col("__null"), F.lit("null"))
+        .when(F.coalesce(ok, F.lit(False)), F.lit("ok"))
+        .otherwise(F.lit("malformed")),
     )
-    is_ok = status == "ok"
-    return parsed.select(
+    is_ok = F.col("status") == "ok"
+    return checked.select(
         *keep,
-        status.alias("status"),
-        F.when(is_ok, strings["symbol"]).alias("symbol"),
-        F.when(is_ok, strings["sector"]).alias("sector"),
-        F.when(is_ok, strings["industry"]).alias("industry"),
-        F.when(is_ok, shares.cast("int")).alias("shares"),
-        F.when(is_ok, price).alias("share_price"),
-        F.when(is_ok, strings["customerId"]).alias("customer_id"),
-        F.when(is_ok, ts).alias("transaction_timestamp"),
-        F.when(is_ok, purchase).alias("purchase"),
+        "status",
+        F.when(is_ok, F.col("__s_symbol")).alias("symbol"),
+        F.when(is_ok, F.col("__s_sector")).alias("sector"),
+        F.when(is_ok, F.col("__s_industry")).alias("industry"),
+        F.when(is_ok, F.col("__shares").cast("int")).alias("shares"),
+        F.when(is_ok, F.col("__price")).alias("share_price"),
+        F.when(is_ok, F.col("__s_customerId")).alias("customer_id"),
+        F.when(is_ok, F.col("__ts")).alias("transaction_timestamp"),
+        F.when(is_ok, F.col("__purchase")).alias("purchase"),
     )
 
 
