@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -40,65 +39,32 @@ ENTRY_TYPE = T.ArrayType(
 )
 
 
-# Rows scanned at a time when looking for the next update that can change a full list.
-SCAN_CHUNK = 1024
-
-
-def _next_candidate(entries, symbols, totals, pos: int, end: int, n: int) -> int:
-    """First row in ``[pos, end)`` that can change ``entries``; ``end`` if none.
-
-    A row is a no-op when the list is full, its symbol is not listed and its
-    total does not beat the last entry (a tie stays out).  That test runs
-    vectorised over chunks of rows, so Python steps only through candidates.
-    """
-    if len(entries) < n:
-        return pos
-    listed = [e[0] for e in entries]
-    floor = entries[-1][1]
-    while pos < end:
-        stop = min(pos + SCAN_CHUNK, end)
-        mask = totals[pos:stop] > floor
-        chunk = symbols[pos:stop]
-        for sym in listed:
-            mask |= chunk == sym
-        hits = np.flatnonzero(mask)
-        if hits.size:
-            return pos + int(hits[0])
-        pos = stop
-    return end
-
-
 def _fold_batches(n: int, group_col: str, symbol_col: str, total_col: str, pass_cols: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lists: dict[object, list[tuple[str, int]]] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf[group_col].to_numpy(dtype=object)
-            symbols = pdf[symbol_col].to_numpy(dtype=object)
-            totals = pdf[total_col].to_numpy(dtype=np.int64)
-            # Rows arrive sorted by group, so each group is one contiguous run.
-            starts = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist()]
-            ends = [*starts[1:], len(groups)]
+            groups = pdf[group_col].tolist()
+            symbols = pdf[symbol_col].tolist()
+            totals = pdf[total_col].tolist()
+            passed = {c: pdf[c].tolist() for c in pass_cols}
             out_idx: list[int] = []
             out_entries: list[list[dict]] = []
-            for a, b in zip(starts, ends):
-                g = groups[a]
-                current = lists.get(g, [])
-                pos = a
-                while True:
-                    pos = _next_candidate(current, symbols, totals, pos, b, n)
-                    if pos >= b:
-                        break
-                    updated = fold_step(current, symbols[pos], int(totals[pos]), n)
-                    if updated != current:
-                        current = updated
-                        out_idx.append(pos)
-                        out_entries.append([{"symbol": e[0], "shares": e[1]} for e in updated])
-                    pos += 1
-                lists[g] = current
+            for i, (g, s, t) in enumerate(zip(groups, symbols, totals)):
+                current = lists.get(g)
+                if current is None:
+                    current = []
+                    lists[g] = current
+                t = int(t)
+                # Fast path: an outsider that cannot enter a full list changes nothing.
+                if len(current) == n and t <= current[-1][1] and all(e[0] != s for e in current):
+                    continue
+                updated = fold_step(current, s, t, n)
+                if updated != current:
+                    lists[g] = updated
+                    out_idx.append(i)
+                    out_entries.append([{"symbol": e[0], "shares": e[1]} for e in updated])
             if out_idx:
-                out = {c: pdf[c].iloc[out_idx].tolist() for c in pass_cols}
+                out = {c: [passed[c][i] for i in out_idx] for c in pass_cols}
                 out[group_col] = [groups[i] for i in out_idx]
                 out["entries"] = out_entries
                 yield pd.DataFrame(out)
