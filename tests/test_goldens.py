@@ -198,3 +198,18 @@ def test_keyed_state_helpers(spark):
 
     kept = keyed.stateful_filter(df, ["k"], ["i"], toggle)
     assert [r["v"] for r in kept.orderBy("i").collect()] == [5, 3]
+
+
+def test_share_volume_and_id_json_round_trip(spark):
+    # Made-up values with text that needs escaping.
+    df = spark.createDataFrame([("A\"b", 3_000_000_000, None), ("Ünï", -5, "Semis ")],
+                               "symbol string, shares long, industry string")
+    text = df.select(doc_fns.share_volume_json(F.col("symbol"), F.col("shares"), F.col("industry")).alias("j"))
+    assert text.first()["j"] == '{"symbol":"A\\"b","shares":3000000000,"industry":null}'
+    back = text.select(doc_fns.read_share_volume_json(F.col("j")).alias("r")).select("r.*")
+    assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    ids = spark.createDataFrame([("C1-A-1704096000",), ('q"uote',)], "id string")
+    js = ids.select(doc_fns.document_id_json(F.col("id")).alias("j"))
+    assert [r["j"] for r in js.collect()] == ['"C1-A-1704096000"', '"q\\"uote"']
+    assert [r[0] for r in js.select(doc_fns.read_document_id_json(F.col("j"))).collect()] == [
+        "C1-A-1704096000", 'q"uote']

@@ -52,3 +52,29 @@ def trade_document_schema() -> str:
         ddl = "string" if wire == "transactionTimestamp" else dtype.simpleString()
         parts.append(f"`{wire}` {ddl}")
     return ", ".join(parts)
+
+
+# DDL of the share volume record exchanged as JSON.
+SHARE_VOLUME_DDL = "symbol string, shares bigint, industry string"
+
+
+def share_volume_json(symbol: Column, shares: Column, industry: Column) -> Column:
+    """``{"symbol":..,"shares":..,"industry":..}`` with nulls written as JSON null."""
+    return F.to_json(
+        F.struct(symbol.alias("symbol"), shares.alias("shares"), industry.alias("industry")), JSON_OPTIONS
+    )
+
+
+def read_share_volume_json(text: Column) -> Column:
+    """Struct ``(symbol, shares, industry)`` of a share volume JSON record."""
+    return F.from_json(text, SHARE_VOLUME_DDL)
+
+
+def document_id_json(doc_id: Column) -> Column:
+    """A document id as JSON: a bare JSON string."""
+    return F.to_json(F.array(doc_id)).substr(F.lit(2), F.length(F.to_json(F.array(doc_id))) - 2)
+
+
+def read_document_id_json(text: Column) -> Column:
+    """A document id from its JSON form (a bare JSON string)."""
+    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), 0)

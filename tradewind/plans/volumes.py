@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind import schemas
-from tradewind.functions import lines
+from tradewind.functions import documents, lines
 from tradewind.operators import leaderboard, ranking
 from tradewind.operators.running import Running, running, time_bucket
 from tradewind.session import ensure_utc
@@ -149,7 +149,7 @@ def share_volume_json(spark: SparkSession, folder: str) -> DataFrame:
     totals = share_volume_totals(spark, folder)
     return totals.select(
         "symbol",
-        F.to_json(F.struct("symbol", "shares", "industry"), {"ignoreNullFields": "false"}).alias("json"),
+        documents.share_volume_json(F.col("symbol"), F.col("shares"), F.col("industry")).alias("json"),
     )
 
 
