@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
@@ -47,8 +48,9 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in recommended_conf().items():
         try:
             spark.conf.set(key, value)
-        except Exception:  # static keys cannot change on a live session
-            pass
+        except AnalysisException:
+            # A static setting cannot change on a live session; it keeps its value.
+            continue
     return spark
 
 
