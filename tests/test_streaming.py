@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -286,3 +287,47 @@ def test_land_news_topic_stream_equals_batch(spark, scratch):
     assert streamed.exceptAll(batch).count() == 0
     errors = spark.read.parquet(quarantine).count()
     assert errors == topics.decode_error_reports(spark, folder).filter(F.col("topic") == "market.news").count()
+
+
+def test_activity_news_stream_equals_replay(spark, scratch):
+    import datetime as dt
+
+    from tradewind.sources import avro_body
+
+    folder = table_folder("sf0.001")
+    writers = load_writer_schemas(tables.schema_registry(spark, folder))
+    parts = {}
+    for topic_name, table in (("t", "trade_messages"), ("n", "news_messages")):
+        out = os.path.join(scratch, f"{topic_name}_parts")
+        os.makedirs(out)
+        parts[topic_name] = _split(f"{folder}/{table}.parquet", "timestamp, partition, \"offset\"", out, 2)
+    # Made-up closing records far past the data, in an industry nothing else uses,
+    # so the watermark passes every real window and news item without adding lines.
+    far = dt.datetime(2030, 1, 1)
+    trade_fields = avro_body.parse_record_schema(writers[1])
+    news_fields = avro_body.parse_record_schema(writers[2])
+    closing_trade = avro_body.frame(1, avro_body.encode_record(trade_fields, {
+        "symbol": "ZZZZ", "sector": "None", "industry": "closing", "shares": 1, "sharePrice": 1.0,
+        "customerId": "none", "transactionTimestamp": "2030-01-01T08:00", "purchase": True}))
+    closing_news = avro_body.frame(2, avro_body.encode_record(news_fields, {"industry": "closing", "content": "-"}))
+    for topic_name, value, topic in (("t", closing_trade, "market.trades"), ("n", closing_news, "market.news")):
+        path = os.path.join(scratch, f"{topic_name}_parts", "part-999.parquet")
+        arrow_schema = pq.read_schema(parts[topic_name][0])
+        row = {"key": [b""], "value": [value], "topic": [topic], "partition": [99], "offset": [0],
+               "timestamp": [far.replace(tzinfo=dt.timezone.utc)]}
+        pq.write_table(pa.Table.from_pydict(row, schema=arrow_schema), path)
+        os.utime(path, (1_800_000_000, 1_800_000_000))
+        parts[topic_name].append(path)
+    t_src, n_src = os.path.join(scratch, "t_src"), os.path.join(scratch, "n_src")
+    _stage(parts["t"], t_src, len(parts["t"]))
+    _stage(parts["n"], n_src, len(parts["n"]))
+    lines_path, quarantine, ckpt = (os.path.join(scratch, n) for n in ("lines", "quarantine", "ckpt"))
+    q = jobs.activity_news_job(
+        jobs.topic_folder(spark, t_src, 1), jobs.topic_folder(spark, n_src, 1), writers,
+        lines_path, quarantine, ckpt)
+    q.processAllAvailable()
+    q.stop()
+    streamed = spark.read.parquet(lines_path).drop("batch_id")
+    replay = topics.activity_news_job(spark, folder)
+    assert streamed.count() == replay.count()
+    assert streamed.exceptAll(replay).count() == 0
