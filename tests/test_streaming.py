@@ -331,3 +331,18 @@ def test_activity_news_stream_equals_replay(spark, scratch):
     replay = topics.activity_news_job(spark, folder)
     assert streamed.count() == replay.count()
     assert streamed.exceptAll(replay).count() == 0
+
+
+def test_document_writers_are_idempotent(spark, scratch):
+    folder = table_folder("sf0.001")
+    docs, applied, report = (os.path.join(scratch, n) for n in ("docs", "applied", "report"))
+    documents.write_current_documents(spark, folder, docs)
+    first = spark.read.parquet(docs)
+    snapshot = first.collect()
+    documents.write_current_documents(spark, folder, docs)
+    again = spark.read.parquet(docs)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, snapshot))
+    assert {r["index"] for r in snapshot} <= {"tech-finance-stock-transaction", "other-stock-transaction"}
+    documents.write_index_tables(spark, folder, applied, report)
+    assert spark.read.parquet(applied).count() == documents.apply_index_actions(spark, folder).count()
+    assert spark.read.parquet(report).count() == documents.unknown_actions(spark, folder).count()

@@ -296,3 +296,22 @@ SELECT index, COUNT(*) FILTER (WHERE op = 'upsert')::BIGINT AS documents,
        COUNT(*) FILTER (WHERE op = 'delete')::BIGINT AS deleted
 FROM c GROUP BY index
 """
+
+
+def write_current_documents(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Write both document tables (one folder per index) from the landed trades.
+
+    Each run replaces the tables with the last-wins result, so running again
+    over the same trades leaves them unchanged.
+    """
+    current_trade_documents(spark, folder).write.mode("overwrite").partitionBy("index").parquet(out_path)
+
+
+def write_index_tables(spark: SparkSession, folder: str, out_path: str, report_path: str) -> None:
+    """Apply the action log: write the current documents per index and report unknown ops.
+
+    Re-delivered actions carry their original seq, so applying the log again
+    gives the same tables.
+    """
+    apply_index_actions(spark, folder).write.mode("overwrite").partitionBy("index").parquet(out_path)
+    unknown_actions(spark, folder).write.mode("overwrite").parquet(report_path)
