@@ -43,3 +43,15 @@ def test_payload_statuses(spark):
         "ok", "null", "malformed", "malformed", "malformed", "malformed", "malformed", "malformed"]
     assert out[1]["symbol"] == "A&B" and out[1]["shares"] == 100 and out[1]["purchase"] is True
     assert out[3]["symbol"] is None
+
+
+def test_validated_trades_split_into_clean_and_quarantine(spark, scratch):
+    folder = table_folder("sf0.01")
+    clean_path, quarantine_path = f"{scratch}/clean", f"{scratch}/quarantine"
+    trades.write_validated(spark, folder, clean_path, quarantine_path)
+    clean, quarantine = spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    total = tables.stock_trades_once(spark, folder).count()
+    assert clean.count() + quarantine.count() == total
+    assert clean.dropna().count() == clean.count()
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
+    assert clean.select("seq").intersect(quarantine.select("seq")).count() == 0
