@@ -1,0 +1,26 @@
+"""Fixtures for the training-data operators: the session comes from the parent folder."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> str:
+    return os.environ["TOKENIZER_DIR"]
+
+
+@pytest.fixture()
+def table_of(spark, tmp_path):
+    """Write a table into a fresh folder of tables and return the folder."""
+
+    def write(**tables) -> str:
+        for name, df in tables.items():
+            df.write.parquet(str(tmp_path / f"{name}.parquet"))
+        return str(tmp_path)
+
+    return write
