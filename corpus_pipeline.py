@@ -7,40 +7,37 @@ All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.bpe_tables import tokenizer_path
-from tradewind.llm.common import read_table
+from tradewind.llm.common import read_table, where_score
 from tradewind.llm.packing import Room, pack_documents
-from tradewind.llm.quality import labelled, quality_scores
+from tradewind.llm.quality import fit_quality, labelled, text_statistics, with_statistics
 from tradewind.llm.secret_ledger import mask_secrets, scan_documents
 from tradewind.llm.simhash_dedup import near_duplicate_groups
-from tradewind.llm.toxicity import toxicity_scores
+from tradewind.llm.toxicity import fit_toxicity
 from tradewind.session import materialize, scratch_path
 
 
-def _kept(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among ``ids``; both sides are dealt out by the id, which has no heavy value."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score doesn't reject."""
-    scores = materialize(toxicity_scores(docs, labelled(spark, sf_dir, "toxic", 4, 2)), "toxicity")
-    return _kept(docs, scores.where("predicted = 0"))
+    model = fit_toxicity(docs, labelled(spark, sf_dir, "toxic", 4, 2))
+    return where_score(docs, "text", lambda texts: [score < 0.3 for score in model.score(texts)])
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality score doesn't reject."""
-    scores = materialize(quality_scores(docs, labelled(spark, sf_dir, "quality", 3, 1)), "quality")
-    return _kept(docs, scores.where("predicted = 1"))
+    model = fit_quality(with_statistics(docs), labelled(spark, sf_dir, "quality", 3, 1))
+    return where_score(docs, "text", lambda texts: (model.score(np.array([text_statistics(t) for t in texts]).reshape(len(texts), -1)) >= 0.5).tolist() if texts else [])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id."""
     groups = materialize(near_duplicate_groups(docs, shingle_words=3, max_bits=2), "groups")
-    return _kept(docs, groups.where("doc_id = component_id"))
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,3 +44,17 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int =
         step = max(1, int(batch.num_rows * most_bytes / max(batch.column(column).nbytes, 1)))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+
+
+def where_score(docs: DataFrame, text_col: str, keep: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """Rows of ``docs`` whose text ``keep`` accepts, with all their columns.
+
+    Texts are judged where they are read, so no row is shuffled.
+    """
+    at = docs.columns.index(text_col)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, at):
+            yield batch.filter(pa.array(keep(batch.column(at).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(filtered, docs.schema)

@@ -130,6 +130,12 @@ def fit_discriminant(rows: DataFrame, to_pooled: float = 0.1, to_diagonal: float
     return QuadraticDiscriminant(np.stack(means), np.stack(whiteners), np.array(offsets))
 
 
+def fit_quality(measured: DataFrame, labels: DataFrame) -> QuadraticDiscriminant:
+    """Fit on the statistics of the documents that ``labels``, a table of ``(doc_id, label)``, marks."""
+    known = labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels["label"].alias("label"))
+    return fit_discriminant(measured.join(known, "doc_id"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, score, predicted)`` for every document; ``score`` is the probability of label 1.
 
@@ -137,8 +143,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     are read once; their statistics are kept as a table.
     """
     measured = materialize(with_statistics(docs, id_col, text_col), "statistics")
-    known = labels.select(labels["doc_id"].cast("long").alias("doc_id"), labels["label"].alias("label"))
-    model = fit_discriminant(measured.join(known, "doc_id"))
+    model = fit_quality(measured, labels)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

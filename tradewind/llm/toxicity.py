@@ -18,6 +18,7 @@ import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -182,12 +183,36 @@ class TokenWeights(dict):
         return sum(map(self.__getitem__, set(tokens)))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, score, predicted)`` for every document; ``score`` is the probability of label 1.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What was learned: the restorer of words, the lexicon, and the share of toxic texts that no word of it shows."""
+
+    restorer: Restorer
+    lexicon: dict[str, float]
+    rest: float
+    name: str = field(default_factory=lambda: f"toxicity {uuid.uuid4().hex}")
+
+    def score(self, texts: list[str | None]) -> list[float]:
+        """Probability of label 1 for each text."""
+        weights = per_worker(self.name, lambda: TokenWeights(self.restorer, self.lexicon))
+        return [1 - (1 - self.rest) * math.exp(-weights.of(self.restorer.tokens(text))) for text in texts]
+
+
+def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``(key, score)`` for rows ``(key, text)``."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 1):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(batch.column(1).to_pylist()), pa.float64())], names=["key", "score"])
+
+    return texts.mapInArrow(scored, "key long, score double")
 
-    ``labels`` has ``(doc_id, label)`` for the documents to learn from, of which
-    at most :data:`TRAINING_DOCUMENTS` are read, chosen by a hash of their id.
-    A null text counts as empty.  Without toxic examples every score is near 0.
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
+    """Learn from the documents that ``labels``, a table of ``(doc_id, label)``, marks.
+
+    At most :data:`TRAINING_DOCUMENTS` are read, chosen by a hash of their id.
+    Without toxic examples every score is near 0.
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     chosen = labels.where("label in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "label")
@@ -195,20 +220,19 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     known = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label")), "example-texts")
     restorer = Restorer(letter_pairs(known))
     lexicon = learn_lexicon(known, restorer)
-    model = f"toxicity {uuid.uuid4().hex}"
+    plain = _scored(known.select(F.col("label").cast("long").alias("key"), "text"), ToxicityModel(restorer, lexicon, 0.0)).where("score = 0")
+    missed = plain.agg(F.sum("key").alias("toxic"), F.count("*").alias("n")).first()
+    return ToxicityModel(restorer, lexicon, ((missed.toxic or 0) + 0.1) / (missed.n + 10))
 
-    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = per_worker(model, lambda: TokenWeights(restorer, lexicon))
-        for batch in in_slices(batches, 1):
-            found = [weights.of(restorer.tokens(text)) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], names=["key", "weight"])
 
-    plain = known.select(F.col("label").cast("long").alias("key"), "text").mapInArrow(weighed, "key long, weight double").where("weight = 0")
-    missed = plain.agg(F.sum("key").alias("toxic"), F.count("*").alias("n")).first()
-    rest = ((missed.toxic or 0) + 0.1) / (missed.n + 10)  # toxic texts that no word of the lexicon shows
-    score = 1 - (1 - rest) * F.exp(-F.col("weight"))
-    scores = texts.mapInArrow(weighed, "key long, weight double").select(F.col("key").alias("doc_id"), score.alias("score"))
-    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, score, predicted)`` for every document; ``score`` is the probability of label 1.
+
+    The model is that of :func:`fit_toxicity`.  A null text counts as empty.
+    """
+    model = fit_toxicity(docs, labels, id_col, text_col)
+    scores = _scored(docs.select(docs[id_col].cast("long").alias("key"), docs[text_col].alias("text")), model)
+    return scores.select(F.col("key").alias("doc_id"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
