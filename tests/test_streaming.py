@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import duckdb
 import pyarrow as pa
@@ -164,7 +165,7 @@ def test_windowed_activity_stream_emits_closed_windows_once(spark, scratch):
     source, out, ckpt = (os.path.join(scratch, n) for n in ("source", "out", "ckpt"))
 
     def start():
-        return jobs.write_stream(jobs.windowed_activity_stream(_trade_stream(spark, source)), out, ckpt, "windows")
+        return jobs.write_stream(jobs.windowed_activity_stream(_trade_stream(spark, source), "0 seconds"), out, ckpt, "windows")
 
     _run_twice(start, files, source, 2)
     streamed = spark.read.parquet(out).drop("batch_id")
@@ -198,13 +199,27 @@ def test_late_trades_are_dropped_in_event_time(spark, scratch):
                 os.link(os.path.join(scratch, f"b{i}", name), target)
                 os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
     trades = spark.readStream.schema(schemas.STOCK_TRADES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    late = jobs.LateRows()
+    spark.streams.addListener(late)
     q = jobs.write_stream(jobs.event_time_windows_stream(trades), os.path.join(scratch, "out"),
                           os.path.join(scratch, "ckpt"), "late")
     q.processAllAvailable()
-    drops = jobs.dropped_by_watermark(q)
     q.stop()
-    assert sum(d["dropped"] for d in drops) > 0
-    assert drops[0]["dropped"] == 0
+    for _ in range(100):  # progress events arrive behind the query
+        if sum(late.dropped.values()):
+            break
+        time.sleep(0.1)
+    spark.streams.removeListener(late)
+    assert late.dropped["late", 0] == 0
+    assert sum(late.dropped.values()) > 0
+
+
+def test_every_row_is_printed(spark, scratch, capsys):
+    source = os.path.join(scratch, "rows")
+    spark.range(50).write.parquet(source)
+    q = jobs.print_stream(spark.readStream.schema("id long").parquet(source), "printed", os.path.join(scratch, "ckpt"), trigger_once=True)
+    q.awaitTermination()
+    assert sorted(map(int, capsys.readouterr().out.split())) == list(range(50))
 
 
 def test_share_volume_totals_stream(spark, scratch):
@@ -256,7 +271,7 @@ def test_activity_news_stream_runs(spark, scratch):
     lines_path, quarantine, ckpt = (os.path.join(scratch, n) for n in ("lines", "quarantine", "ckpt"))
     q = jobs.activity_news_job(
         jobs.topic_folder(spark, t_src, 1), jobs.topic_folder(spark, n_src, 1), writers,
-        lines_path, quarantine, ckpt)
+        lines_path, quarantine, ckpt, "0 seconds")
     q.processAllAvailable()
     q.stop()
     lines = spark.read.parquet(lines_path)
@@ -324,7 +339,7 @@ def test_activity_news_stream_equals_replay(spark, scratch):
     lines_path, quarantine, ckpt = (os.path.join(scratch, n) for n in ("lines", "quarantine", "ckpt"))
     q = jobs.activity_news_job(
         jobs.topic_folder(spark, t_src, 1), jobs.topic_folder(spark, n_src, 1), writers,
-        lines_path, quarantine, ckpt)
+        lines_path, quarantine, ckpt, "0 seconds")
     q.processAllAvailable()
     q.stop()
     streamed = spark.read.parquet(lines_path).drop("batch_id")

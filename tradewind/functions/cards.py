@@ -21,7 +21,7 @@ def mask_card(card: Column) -> Column:
     ``xxxx-xxxx-xxxx-`` and the fourth part, even when there are more.
     A null card stays null.
     """
-    parts = F.split(F.regexp_replace(card, "-+$", ""), "-", -1)
+    parts = F.split(F.regexp_replace(card, r"-+\z", ""), "-", -1)
     return (
         F.when(card.isNull(), F.lit(None).cast("string"))
         .when(F.size(parts) < 4, F.lit(MASK_GROUP))

@@ -7,6 +7,8 @@ back, so no step shuffles more than the dedup does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from tradewind.functions import cards
 from tradewind.session import ensure_utc
 from tradewind.sources import tables
 
-# Coffee items a companion purchase can be.
-COFFEE_ITEMS = ("Mocha", "Mild Roast", "Red-Eye", "Dark Roast")
+# What a companion purchase is of, unless the caller names items.
+COFFEE_ITEMS = ("Coffee",)
 COFFEE_DEPARTMENT = "Coffee"
 # Companion price range in cents, inclusive.
 COFFEE_PRICE_CENTS = (300, 600)
@@ -60,21 +62,21 @@ def _pick(key, salt: int, n: int):
     return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(n))
 
 
-def add_coffee_companions(purchases: DataFrame) -> DataFrame:
+def add_coffee_companions(purchases: DataFrame, coffee_items: Sequence[str] = COFFEE_ITEMS) -> DataFrame:
     """All purchases (companion false) plus one coffee purchase before each
     electronics purchase (department equal to 'electronics' ignoring case only)."""
     originals = purchases.withColumn("companion", F.lit(False))
     electronics = purchases.filter(F.lower(F.col("department")) == "electronics")
     low, high = COFFEE_PRICE_CENTS
     first_min, last_min = COFFEE_MINUTES_BEFORE
-    items = F.array(*[F.lit(i) for i in COFFEE_ITEMS])
+    items = F.array(*[F.lit(i) for i in coffee_items])
     key = F.col("purchase_id")
     minutes = F.lit(first_min) + _pick(key, 2, last_min - first_min + 1)
     companions = electronics.withColumns(
         {
             "department": F.lit(COFFEE_DEPARTMENT),
             "quantity": F.lit(1),
-            "item_purchased": F.get(items, _pick(key, 1, len(COFFEE_ITEMS)).cast("int")),
+            "item_purchased": F.get(items, _pick(key, 1, len(coffee_items)).cast("int")),
             "price": (F.lit(low) + _pick(key, 3, high - low + 1)).cast("double") / 100.0,
             "purchase_date": F.col("purchase_date") - F.make_dt_interval(mins=minutes.cast("int")),
             "companion": F.lit(True),

@@ -9,7 +9,6 @@ settings a cluster deployment should start with.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -57,18 +56,12 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` (the folder every executor
-    can reach), read from the session.  Only a local-mode session without the
-    setting gets a fresh folder of its own, since there every task runs on
-    this machine.
+    This is ``spark.checkpoint.dir``, the folder that every executor can reach.
+    It can only be set when a session starts.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tradewind-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 

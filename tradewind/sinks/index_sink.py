@@ -14,6 +14,7 @@ missing documents change nothing, so a re-run converges to the same state.
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterable, Sequence
 from typing import Protocol
@@ -41,7 +42,12 @@ class BulkTransport(Protocol):
 
 
 def bulk_request_lines(actions: DataFrame) -> DataFrame:
-    """Per action: the bulk header line and the document line (null for deletes)."""
+    """Per action: the bulk header line and the document line (null for deletes).
+
+    An upsert without a payload stores an empty document: a header without a
+    document line would make the service take the next header for it.  Line
+    breaks between a payload's JSON tokens become spaces, as a document is one line.
+    """
     header_op = F.when(F.col("op") == schemas.DELETE, F.lit("delete")).otherwise(F.lit("index"))
     header = F.to_json(
         F.create_map(
@@ -52,7 +58,7 @@ def bulk_request_lines(actions: DataFrame) -> DataFrame:
     return actions.select(
         "index", "id", "seq", "op",
         header.alias("action_line"),
-        F.when(F.col("op") == schemas.UPSERT, F.col("payload")).alias("source_line"),
+        F.when(F.col("op") == schemas.UPSERT, F.coalesce(F.translate("payload", "\r\n", "  "), F.lit("{}"))).alias("source_line"),
     )
 
 
@@ -91,12 +97,20 @@ def send_in_bulks(
 
     sent = 0
     batch: list = []
+    held: set[tuple[str, str]] = set()
     for row in rows:
+        # One action per document in a bulk: a retry must not bring back an older one.
+        document = tuple(next(iter(json.loads(row["action_line"]).values())).values())
+        if document in held:
+            flush(batch)
+            sent += len(batch)
+            batch, held = [], set()
         batch.append(row)
+        held.add(document)
         if len(batch) >= flush_max_actions:
             flush(batch)
             sent += len(batch)
-            batch = []
+            batch, held = [], set()
     if batch:
         flush(batch)
         sent += len(batch)
