@@ -57,8 +57,8 @@ def test_window_edges(spark):
     data = [(BASE + dt.timedelta(seconds=5), "k", 100), (BASE + dt.timedelta(seconds=10), "k", 50),
             (BASE + dt.timedelta(seconds=605), "k", 7)]
     df = spark.createDataFrame(data, "t timestamp, k string, v int")
-    for strategy in ("keyed", "paned"):
-        out = windows.sliding_sums(df, F.col("t"), ["k"], F.col("v"), strategy=strategy)
+    for keys in (["k"], []):
+        out = windows.sliding_sums(df, F.col("t"), keys, F.col("v"))
         rows = {
             int((r["window_end"] - BASE).total_seconds()): (r["total_shares"], r["trading_count"])
             for r in out.collect()
