@@ -36,11 +36,16 @@ def test_payload_statuses(spark):
         (6, good.replace("2024-01-01T08:00:00.5", "2024-01-01")),
         (7, "[1, 2]"),
         (8, good.replace('"purchase":true', '"purchase":"yes"')),
+        # Text after the object, two objects, closing brackets too many; then what is allowed.
+        *enumerate([good + " x", good + good, good + "," + good, good + "]", good + "}", good + "] " + good], 9),
+        (15, f" {good} \n"),
+        (16, good.replace('"venue":"x"', '"venue":"x","venue":"y"')),
     ]
     df = spark.createDataFrame(payloads, "seq long, payload string")
     out = {r["seq"]: r for r in documents.parse_trade_documents(df, ["seq"]).collect()}
     assert [out[i]["status"] for i in range(1, 9)] == [
         "ok", "null", "malformed", "malformed", "malformed", "malformed", "malformed", "malformed"]
+    assert [out[i]["status"] for i in range(9, 17)] == ["malformed"] * 6 + ["ok"] * 2
     assert out[1]["symbol"] == "A&B" and out[1]["shares"] == 100 and out[1]["purchase"] is True
     assert out[3]["symbol"] is None
 

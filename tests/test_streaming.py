@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
+import uuid
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from conftest import table_folder
 from tradewind import schemas
 from tradewind.plans import documents, ticks, topics
+from tradewind.sinks import topic_sink
 from tradewind.sources import tables
 from tradewind.sources.topics import TRADE, load_writer_schemas
 from tradewind.streaming import jobs
@@ -350,14 +353,82 @@ def test_activity_news_stream_equals_replay(spark, scratch):
 
 def test_document_writers_are_idempotent(spark, scratch):
     folder = table_folder("sf0.001")
-    docs, applied, report = (os.path.join(scratch, n) for n in ("docs", "applied", "report"))
-    documents.write_current_documents(spark, folder, docs)
-    first = spark.read.parquet(docs)
-    snapshot = first.collect()
-    documents.write_current_documents(spark, folder, docs)
-    again = spark.read.parquet(docs)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, snapshot))
-    assert {r["index"] for r in snapshot} <= {"tech-finance-stock-transaction", "other-stock-transaction"}
+    first, again, unsent, unsent_again, applied, report = (os.path.join(scratch, str(n)) for n in range(6))
+    documents.write_current_documents(spark, folder, first, unsent)
+    documents.write_current_documents(spark, folder, again, unsent_again, earlier_path=first)
+    kept = spark.read.parquet(again)
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.read.parquet(first).collect()))
+    assert kept.count() == documents.current_trade_documents(spark, folder).count()
+    assert spark.read.parquet(unsent).count() == documents.unsent_trades(spark, folder).count()
     documents.write_index_tables(spark, folder, applied, report)
     assert spark.read.parquet(applied).count() == documents.apply_index_actions(spark, folder).count()
     assert spark.read.parquet(report).count() == documents.unknown_actions(spark, folder).count()
+
+
+def test_documents_of_earlier_runs_stay(spark, scratch):
+    trades = tables.stock_trades(spark, table_folder("sf0.001"))
+    old, new, first, both = (os.path.join(scratch, n) for n in ("old", "new", "first", "both"))
+    middle = trades.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    trades.where(F.col("seq") <= middle).write.parquet(f"{old}/stock_trades.parquet")
+    trades.where(F.col("seq") > middle).write.parquet(f"{new}/stock_trades.parquet")
+    documents.write_current_documents(spark, old, first, f"{first}-unsent")
+    documents.write_current_documents(spark, new, both, f"{both}-unsent", earlier_path=first)
+    whole = documents.current_trade_documents(spark, table_folder("sf0.001")).select("index", "id", "seq")
+    assert sorted(spark.read.parquet(both).select("index", "id", "seq").collect()) == sorted(whole.collect())
+
+
+def test_delivery_leaves_the_current_documents(spark, scratch):
+    class FolderService:
+        """Stands in for an index service: keeps what it accepts in files, and rejects the first action it gets once."""
+
+        def __init__(self, path):
+            self.path, self.rejects = path, True
+
+        def send(self, lines):
+            accepted = lines[2:] if self.rejects else lines
+            with open(os.path.join(self.path, uuid.uuid4().hex), "w") as f:
+                f.write("".join(f"{line}\n" for line in accepted))
+            rejected, self.rejects = [0] if self.rejects else [], False
+            return rejected
+
+        def close(self):
+            pass
+
+    folder = table_folder("sf0.001")
+    # Newest first, so that older trades come later.
+    files = _split(f"{folder}/trade_messages.parquet", "timestamp DESC, partition, \"offset\"", scratch, 3)
+    source, service, quarantine, ckpt = (os.path.join(scratch, n) for n in ("source", "service", "quarantine", "ckpt"))
+    os.mkdir(service)
+    writers = load_writer_schemas(tables.schema_registry(spark, folder))
+
+    def start():
+        raw = jobs.topic_folder(spark, source, max_files_per_trigger=1)
+        return jobs.sector_delivery_job(raw, writers, lambda: FolderService(service), quarantine, ckpt,
+                                        flush_max_actions=40, backoff_ms=1)
+
+    _run_twice(start, files, source, 1)
+    held = {}
+    for name in os.listdir(service):
+        lines = open(os.path.join(service, name)).read().splitlines()
+        for header, document in zip(lines[::2], lines[1::2], strict=True):
+            target = json.loads(header)["index"]
+            key = target["_index"], target["_id"]
+            held[key] = max(held.get(key, (0, "")), (target["version"], document))
+    expected = {(r["index"], r["id"]): r["document"] for r in topics.sector_index_delivery(spark, folder).collect()}
+    assert {key: document for key, (_, document) in held.items()} == expected
+
+
+def test_published_stream_survives_a_restart(spark, scratch):
+    folder = table_folder("sf0.001")
+    files = _split(f"{folder}/stock_trades.parquet", "arrival_ts, seq", scratch, 3)
+    source, topic, ckpt = (os.path.join(scratch, n) for n in ("source", "topic", "ckpt"))
+    writers = load_writer_schemas(tables.schema_registry(spark, folder))
+
+    def start():
+        records, _ = topics.encode_trades(_trade_stream(spark, source), writers)
+        return topic_sink.publish_stream(records, topic, ckpt, "market.trades")
+
+    _run_twice(start, files, source, 1)
+    published = spark.read.parquet(topic).select(F.col("offset").alias("seq"), "key", "value")
+    batch = topics.publish_trade_topic(spark, folder)
+    assert published.count() == batch.count() and published.exceptAll(batch).count() == 0

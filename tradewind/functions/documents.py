@@ -45,6 +45,25 @@ def trade_document(df_cols: dict[str, Column] | None = None) -> Column:
     return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 
+def service_document() -> Column:
+    """:func:`trade_document` as an index service takes it: a price that isn't a finite number becomes null."""
+    price = F.col("share_price")
+    cols = {name: F.col(name) for name in schemas.TRADE_COLUMNS}
+    return trade_document(cols | {"share_price": F.when(F.abs(price) < F.lit(float("inf")), price)})
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text that starts with a JSON value holds nothing after it.
+
+    JSON parsers stop at the end of the first value.  Inside a list, only a
+    comma or ``]`` may follow it, and inside an object only a comma or ``}``;
+    whatever passes both with one member is the value alone.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))))
+    return F.coalesce((listed == 1) & (keyed == 1), F.lit(False))
+
+
 def trade_document_schema() -> str:
     """DDL of a parsed trade document (wire names, time as text)."""
     parts = []

@@ -176,15 +176,18 @@ def parse_trade_documents(df: DataFrame, keep: list[str], payload_col: str = "pa
     type is checked exactly (a quoted number is not a number) without a
     Python step.  ``status`` is 'null', 'malformed' or 'ok'; fields are
     filled only for 'ok'.  Each step is its own projection, so the checks
-    are evaluated once per row rather than once per output column.
+    are evaluated once per row rather than once per output column.  Of a
+    repeated key the last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.col("__v")
     texts = ("symbol", "sector", "industry", "customerId", "transactionTimestamp")
     parsed = df.select(*keep, F.col(payload_col).isNull().alias("__null"),
+                       documents.is_one_json_value(F.col(payload_col)).alias("__single"),
                        F.try_parse_json(F.col(payload_col)).alias("__v"))
     typed = parsed.select(
         *keep, "__null",
-        F.schema_of_variant(v).startswith("OBJECT").alias("__object"),
+        (F.col("__single") & F.schema_of_variant(v).startswith("OBJECT")).alias("__object"),
         *[F.schema_of_variant(F.try_variant_get(v, f"$.{w}", "variant")).alias(f"__k_{w}")
           for w in (*texts, "shares", "sharePrice", "purchase")],
         *[F.try_variant_get(v, f"$.{w}", "string").alias(f"__s_{w}") for w in texts],
@@ -298,13 +301,24 @@ FROM c GROUP BY index
 """
 
 
-def write_current_documents(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Write both document tables (one folder per index) from the landed trades.
+def write_current_documents(
+    spark: SparkSession, folder: str, out_path: str, report_path: str, earlier_path: str | None = None
+) -> None:
+    """Upsert the landed trades into the document tables (one folder per index).
 
-    Each run replaces the tables with the last-wins result, so running again
-    over the same trades leaves them unchanged.
+    ``earlier_path`` holds the tables that an earlier run wrote.  The new ones
+    go to ``out_path``, a new folder, so readers of the earlier tables are not
+    disturbed.  The later trade wins whichever run brought it, so running again
+    over the same trades leaves the documents unchanged.  Trades without an id
+    are written to ``report_path``.
     """
-    current_trade_documents(spark, folder).write.mode("overwrite").partitionBy("index").parquet(out_path)
+    ensure_utc(spark)
+    keep = ["seq", "arrival_ts", *schemas.TRADE_COLUMNS]
+    trades = tables.stock_trades(spark, folder).select(*keep)
+    if earlier_path:
+        trades = trades.unionByName(spark.read.parquet(earlier_path).select(*keep))
+    latest_documents(trades, ARRIVAL_ORDER, keep).write.partitionBy("index").parquet(out_path)
+    unsent_trades(spark, folder).write.parquet(report_path)
 
 
 def write_index_tables(spark: SparkSession, folder: str, out_path: str, report_path: str) -> None:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import time
+import urllib.request
 from collections.abc import Callable, Iterable, Sequence
 from typing import Protocol
 
@@ -41,20 +42,49 @@ class BulkTransport(Protocol):
     def close(self) -> None: ...
 
 
+def rejected_actions(answer: dict) -> list[int]:
+    """Positions of the actions that a service's answer to a bulk rejects.
+
+    A delete of a missing document (404) and an upsert older than the document
+    held (409) leave the service as it should be.
+    """
+    results = [next(iter(item.items())) for item in answer["items"]]
+    return [i for i, (op, result) in enumerate(results)
+            if result["status"] >= 300 and result["status"] != 409 and (op, result["status"]) != ("delete", 404)]
+
+
+class HttpTransport:
+    """Sends bulks to the index service at ``host``, such as ``http://search:9200``."""
+
+    def __init__(self, host: str, timeout_seconds: float = 60.0) -> None:
+        self.url = f"{host.rstrip('/')}/_bulk"
+        self.timeout_seconds = timeout_seconds
+
+    def send(self, lines: Sequence[str]) -> Sequence[int]:
+        body = "".join(f"{line}\n" for line in lines).encode()
+        request = urllib.request.Request(self.url, body, {"Content-Type": "application/x-ndjson"})
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            return rejected_actions(json.load(response))
+
+    def close(self) -> None:
+        """Nothing stays open between bulks."""
+
+
 def bulk_request_lines(actions: DataFrame) -> DataFrame:
     """Per action: the bulk header line and the document line (null for deletes).
 
+    With a column ``version``, the service keeps a document whose version is
+    greater than the action's.
+
     An upsert without a payload stores an empty document: a header without a
     document line would make the service take the next header for it.  Line
     breaks between a payload's JSON tokens become spaces, as a document is one line.
     """
     header_op = F.when(F.col("op") == schemas.DELETE, F.lit("delete")).otherwise(F.lit("index"))
-    header = F.to_json(
-        F.create_map(
-            header_op,
-            F.struct(F.col("index").alias("_index"), F.col("id").alias("_id")),
-        )
-    )
+    target = [F.col("index").alias("_index"), F.col("id").alias("_id")]
+    if "version" in actions.columns:
+        target += [F.col("version"), F.lit("external_gte").alias("version_type")]
+    header = F.to_json(F.create_map(header_op, F.struct(*target)))
     return actions.select(
         "index", "id", "seq", "op",
         header.alias("action_line"),
@@ -100,7 +130,8 @@ def send_in_bulks(
     held: set[tuple[str, str]] = set()
     for row in rows:
         # One action per document in a bulk: a retry must not bring back an older one.
-        document = tuple(next(iter(json.loads(row["action_line"]).values())).values())
+        target = next(iter(json.loads(row["action_line"]).values()))
+        document = target["_index"], target["_id"]
         if document in held:
             flush(batch)
             sent += len(batch)

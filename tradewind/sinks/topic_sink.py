@@ -2,10 +2,9 @@
 
 A topic folder holds parquet files with Spark's topic columns (``key, value,
 topic, partition, offset, timestamp``), the layout :mod:`tradewind.streaming.jobs`
-reads as a stream.  Records are spread over ``partitions`` topic partitions by
-a hash of their sequence number; the sequence number is the offset, so
-offsets grow within a partition and a re-published row lands on the same
-(partition, offset).  A failed write raises and fails the job: nothing is
+reads as a stream.  A record keeps its arrival time, and its sequence number
+is its offset.  Records that arrived at the same time share a partition, so the
+topic read by (timestamp, partition, offset) has the order of arrival.  A failed write raises and fails the job: nothing is
 skipped or swallowed.  With the Kafka connector, the same records go to a
 broker through ``write.format("kafka")``.
 """
@@ -14,17 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def as_topic_records(records: DataFrame, topic: str, partitions: int) -> DataFrame:
-    """``seq, key, value`` rows in the raw topic layout."""
+    """``seq, arrival_ts, key, value`` rows in the raw topic layout."""
     return records.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64("seq"), F.lit(partitions)).cast("int").alias("partition"),
+        F.pmod(F.xxhash64("arrival_ts"), F.lit(partitions)).cast("int").alias("partition"),
         F.col("seq").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        F.col("arrival_ts").alias("timestamp"),
     )
 
 
@@ -35,11 +35,27 @@ def publish_to_folder(
     report_path: str,
     topic: str,
     partitions: int = 8,
-    mode: str = "append",
 ) -> None:
-    """Write records to the topic folder and the rows that could not be encoded to a report."""
-    as_topic_records(records, topic, partitions).write.mode(mode).parquet(topic_path)
-    unencodable.write.mode(mode).parquet(report_path)
+    """Write records to a new topic folder and the rows that could not be encoded to a new report.
+
+    A run over folders that exist fails, so it can't double the records.
+    """
+    as_topic_records(records, topic, partitions).write.parquet(topic_path)
+    unencodable.write.parquet(report_path)
+
+
+def publish_stream(
+    records: DataFrame, topic_path: str, checkpoint: str, topic: str, partitions: int = 8, trigger_once: bool = False
+) -> StreamingQuery:
+    """Write a stream of records to a topic folder.
+
+    Spark's file sink lists the files of each finished batch once, so neither a
+    batch that runs again nor a restart doubles records.
+    """
+    writer = as_topic_records(records, topic, partitions).writeStream.format("parquet").queryName(f"publish-{topic}")
+    if trigger_once:
+        writer = writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", checkpoint).start(topic_path)
 
 
 def publish_to_kafka(records: DataFrame, servers: str, topic: str, security_protocol: str = "PLAINTEXT") -> None:
