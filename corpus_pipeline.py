@@ -34,10 +34,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    groups = materialize(near_duplicate_groups(docs, shingle_words=3, max_bits=2), "groups")
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies, the one with the smallest id; rows without an id come last.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated.
+    """
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    groups = near_duplicate_groups(keyed, shingle_words=3, max_bits=2, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(place)["row_key"].alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
