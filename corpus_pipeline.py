@@ -15,10 +15,10 @@ from tradewind.llm.bpe_tables import tokenizer_path
 from tradewind.llm.common import read_table, where_score
 from tradewind.llm.packing import Room, pack_documents
 from tradewind.llm.quality import fit_quality, labelled, text_statistics, with_statistics
-from tradewind.llm.secret_ledger import mask_secrets, scan_documents
+from tradewind.llm.secret_ledger import address, mask_secrets, scan_new
 from tradewind.llm.simhash_dedup import near_duplicate_groups
 from tradewind.llm.toxicity import fit_toxicity
-from tradewind.session import materialize, scratch_path
+from tradewind.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +46,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts masked and ``n_chars`` brought into line."""
-    found = scan_documents(docs, scratch_path(spark, "ledger")).where(F.size("spans") > 0).select("doc_id", "spans").dropDuplicates(["doc_id"])
-    masked = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(mask_secrets(F.col("text"), F.col("spans"))))
+    """All documents, with secrets in their texts masked and ``n_chars`` brought into line.
+
+    Findings belong to a text, not to an id, which may be missing or have several texts.
+    """
+    found = materialize(scan_new(docs.select("text")), "ledger").where(F.size("spans") > 0).select("blob", "spans")
+    masked = docs.withColumn("blob", address(F.col("text"))).join(found, "blob", "left").withColumn("text", mask_secrets(F.col("text"), F.col("spans")))
     length = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
     return masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
