@@ -77,6 +77,15 @@ def test_neighbours_of_odd_vectors(spark, monkeypatch):
 def test_few_and_no_vectors(spark):
     few = made(spark, [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 1.0])])
     for find in (lsh_search.nearest_by_hashing, pivot_search.largest_products):
-        assert len(find(few, F.col("vec_id") == 0, k=20).collect()) <= 2
+        assert find(few, F.col("vec_id") == 0, k=20).count() == 2
         assert find(few.limit(0), F.col("vec_id") == 0, k=20).count() == 0
-    assert pivot_search.largest_products(few, F.col("vec_id") == 0, k=20).count() == 2
+
+
+def test_neighbours_of_few_or_crowded_vectors(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=64).tolist()) for i in range(15)]
+    got = by_query(lsh_search.nearest_by_hashing(made(spark, rows), F.lit(True), k=20).collect())
+    assert len(got) == 15 and all(len(v) == 14 for v in got.values())
+    rows = [(i, (rng.normal(size=64) * (100 if i == 0 else 1)).tolist()) for i in range(2000)]
+    got = by_query(lsh_search.nearest_by_hashing(made(spark, rows), F.lit(True), k=20).collect())
+    assert len(got) == 2000 and all(len(v) == 20 for v in got.values())

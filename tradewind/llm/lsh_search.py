@@ -5,7 +5,8 @@ projection into intervals; the interval numbers are the vector's bucket.  A
 neighbour within a given distance of a query falls into each bucket with a
 probability that follows from where the query's own projections lie.  A query
 visits buckets from the likeliest on until a neighbour is found with the wanted
-probability, and candidates of all tables are ranked by their exact scores.
+probability, and candidates of all tables are ranked by their exact scores.  A
+query whose first buckets hold too few vectors visits all the others of a table.
 
 The largest inner product becomes the smallest distance by one more coordinate
 that lifts all vectors to the length of the longest; queries have 0 there.
@@ -52,6 +53,7 @@ def _normal_below(x: np.ndarray) -> np.ndarray:
 def nearest_by_hashing(table: DataFrame, is_query, k: int, hashing: Hashing = Hashing(), id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: nearest vectors found for the rows where ``is_query`` holds.
 
+    A query gets ``k`` rows, or one for each other vector if there are fewer.
     ``score`` is the exact inner product.  Ties go to smaller ids.  Null and zero
     vectors and those with null or non-finite numbers take no part.
     """
@@ -80,9 +82,10 @@ def nearest_by_hashing(table: DataFrame, is_query, k: int, hashing: Hashing = Ha
         def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 x = matrix(batch.column(1))
+                short = np.zeros(batch.num_rows, dtype=bool) if first else np.isneginf(batch.column(2).to_numpy())
                 for i in range(batch.num_rows):
                     unit = np.append(x[i] / np.linalg.norm(x[i]), 0.0)
-                    for t in range(hashing.tables):
+                    for t in range(1 if short[i] else hashing.tables):  # one table holds every vector
                         own = cells[cells >> 32 == t]
                         chance, at = np.ones(len(own)), projected(unit[None], t)[0]
                         for j in range(hashing.projections):
@@ -93,6 +96,7 @@ def nearest_by_hashing(table: DataFrame, is_query, k: int, hashing: Hashing = Ha
                         order = np.argsort(-chance, kind="stable")
                         reached = np.cumsum(chance[order]) / max(chance.sum(), 1e-300)
                         early, late = np.searchsorted(reached, [hashing.first, hashing.success]) + 1
+                        late = len(own) if short[i] else late
                         chosen = own[order[:early] if first else order[early:late]]
                         yield pa.RecordBatch.from_arrays([pa.array(chosen), *(c.take(pa.array([i] * len(chosen), pa.int64())) for c in batch.columns)],
                                                          names=["cell", *batch.schema.names])
