@@ -55,6 +55,12 @@ def test_spaced_letters_become_a_word(restorer):
     assert "idiot" in restorer.tokens("such an i d i o t he is")
 
 
+def test_letters_of_all_documents_are_known(spark):
+    docs = spark.createDataFrame([(1, "plain words"), (2, "слово")], "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, label int"))
+    assert {"pl", "сл"} <= model.restorer.cost.keys()
+
+
 def odd(spark):
     rows = [(1, None), (2, ""), (3, "x" * 200_000), (4, "\U0001f389 é"), (5, "plain words"), (5, "plain words")]
     return spark.createDataFrame(rows, "doc_id long, text string").withColumn("x", F.lit(1)).withColumn("label", F.lit("a"))

@@ -113,11 +113,13 @@ def letter_pairs(texts: DataFrame) -> dict[str, int]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs: Counter[str] = Counter()
         for batch in in_slices(batches, 0):
+            words: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
-                for word, n in Counter((text or "").lower().split()).items():
-                    if word.isalpha():
-                        for pair in map("".join, zip(" " + word, word + " ")):
-                            pairs[pair] += n
+                words.update((text or "").lower().split())
+            for word, n in words.items():
+                if word.isalpha():
+                    for pair in map("".join, zip(" " + word, word + " ")):
+                        pairs[pair] += n
         yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs.keys(), pa.string()), "n": pa.array(pairs.values(), pa.int64())})
 
     rows = texts.select("text").mapInArrow(counted, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -209,16 +211,16 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Learn from the documents that ``labels``, a table of ``(doc_id, label)``, marks.
+    """Learn the lexicon from the documents that ``labels``, a table of ``(doc_id, label)``, marks, and the letters from all.
 
-    At most :data:`TRAINING_DOCUMENTS` are read, chosen by a hash of their id.
+    At most :data:`TRAINING_DOCUMENTS` labelled ones are read, chosen by a hash of their id.
     Without toxic examples every score is near 0.
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     chosen = labels.where("label in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "label")
     chosen = materialize(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "examples")
     known = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label")), "example-texts")
-    restorer = Restorer(letter_pairs(known))
+    restorer = Restorer(letter_pairs(texts))
     lexicon = learn_lexicon(known, restorer)
     plain = _scored(known.select(F.col("label").cast("long").alias("key"), "text"), ToxicityModel(restorer, lexicon, 0.0)).where("score = 0")
     missed = plain.agg(F.sum("key").alias("toxic"), F.count("*").alias("n")).first()
