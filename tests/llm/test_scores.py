@@ -61,6 +61,13 @@ def test_letters_of_all_documents_are_known(spark):
     assert {"pl", "сл"} <= model.restorer.cost.keys()
 
 
+@pytest.mark.parametrize("size", [1, 10])
+def test_equal_shares_give_the_same_lexicon(spark, restorer, size):
+    texts = [(f"w{i} moron", 1) for i in range(100 * size)] + [(f"w{i} moron", 0) for i in range(5 * size)] + [("fine", 0)] * (730 * size)
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(texts, "text string, label int"), restorer)
+    assert "moron" in lexicon and "fine" not in lexicon
+
+
 def odd(spark):
     rows = [(1, None), (2, ""), (3, "x" * 200_000), (4, "\U0001f389 é"), (5, "plain words"), (5, "plain words")]
     return spark.createDataFrame(rows, "doc_id long, text string").withColumn("x", F.lit(1)).withColumn("label", F.lit("a"))

@@ -131,7 +131,8 @@ def learn_lexicon(texts: DataFrame, restorer: Restorer) -> dict[str, float]:
 
     ``texts`` has ``(text, label)``.  Toxic texts count for a term by the
     different words that precede it (as marked in 64 bits), so the many copies
-    of one text don't make all its words look toxic.
+    of one text don't make all its words look toxic.  Clean texts are scaled by
+    the same factor, so equal shares count alike however many texts there are.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +159,8 @@ def learn_lexicon(texts: DataFrame, restorer: Restorer) -> dict[str, float]:
     usual = min(toxic / everything, 0.9)
     terms = texts.select("text", "label").mapInArrow(counted, "term string, clean long, toxic long, seen long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("seen")).alias("settings"))
-    odds = PRIOR + F.least("toxic", "settings") * math.log(HIT / usual) + F.col("clean") * math.log((1 - HIT) / (1 - usual))
+    weight = F.when(F.col("toxic") > 0, F.least("toxic", "settings") / F.col("toxic")).otherwise(1.0)
+    odds = PRIOR + weight * (F.col("toxic") * math.log(HIT / usual) + F.col("clean") * math.log((1 - HIT) / (1 - usual)))
     share = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("clean") + 0.5)
     found = terms.select("term", odds.alias("odds"), share.alias("share")).where((F.col("odds") >= 0) & (F.col("share") >= LEAST_SHARE))
     return {r.term: r.share for r in found.orderBy(F.desc("odds"), "term").limit(LEXICON).collect()}
