@@ -89,3 +89,18 @@ def test_neighbours_of_few_or_crowded_vectors(spark):
     rows = [(i, (rng.normal(size=64) * (100 if i == 0 else 1)).tolist()) for i in range(2000)]
     got = by_query(lsh_search.nearest_by_hashing(made(spark, rows), F.lit(True), k=20).collect())
     assert len(got) == 2000 and all(len(v) == 20 for v in got.values())
+
+
+def test_copies_are_ordered_by_id(spark, monkeypatch):
+    monkeypatch.setattr(vector_cells, "VECTORS", 37)
+    rng = np.random.default_rng(9)
+    different = rng.normal(size=(12, 64)).tolist()
+    rows = [(i, different[i % 12]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = by_query(lsh_search.nearest_by_hashing(table, F.lit(True), k=20).collect())
+    for query, found in got.items():
+        assert len(found) == 20 and found == sorted(found, key=lambda f: (-f[1], f[0]))
+        by_vector = {}
+        for i, score in found:
+            by_vector.setdefault(i % 12, set()).add(score)
+        assert all(len(scores) == 1 for scores in by_vector.values())

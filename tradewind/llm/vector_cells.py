@@ -55,6 +55,11 @@ def count_cells(vectors: DataFrame, assign: Assign) -> dict[int, int]:
     return {r.cell: r.n for r in vectors.select("vec").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()}
 
 
+def _products(rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Inner products summed from the first number to the last, so that equal rows have equal ones."""
+    return np.add.accumulate(rows * vector, axis=1)[:, -1]
+
+
 def _meet(vectors: DataFrame, visits: DataFrame, assign: Assign, sizes: dict[int, int], queries: int, k: int, score, score_type: str) -> DataFrame:
     """The best ``k`` of each query in each block, if they reach its ``bound``."""
     cells = np.array(sorted(sizes), dtype=np.int64)
@@ -85,13 +90,20 @@ def _meet(vectors: DataFrame, visits: DataFrame, assign: Assign, sizes: dict[int
         order = np.argsort(ids)  # ties go to smaller ids
         ids, found, own = ids[order], matrix(vectors["vec"])[order], matrix(queries["vec"])
         bounds = queries["bound"].to_numpy()
+        # A matrix product rounds equal vectors differently, by their place in it.
+        far = 0.0 if score_type == "long" else 4 * found.shape[1] * np.finfo(np.float64).eps * np.sqrt((found**2).sum(axis=1).max())
         rows: list[tuple[np.ndarray, ...]] = []
         for start in range(0, len(asked), 256):
             scores = score(own[start : start + 256], found)
             for i, line in enumerate(scores, start):
-                near = np.flatnonzero((line >= bounds[i]) & (ids != asked[i]))
-                near = near[np.argsort(-line[near], kind="stable")[:k]]
-                rows.append((np.full(len(near), asked[i]), ids[near], line[near]))
+                others = np.flatnonzero(ids != asked[i])
+                scored = line[others]
+                least = max(bounds[i], np.partition(scored, -k)[-k] if len(scored) > k else -np.inf)
+                near = others[scored >= least - far * np.sqrt((own[i] ** 2).sum())]
+                exact = line[near] if score_type == "long" else _products(found[near], own[i])
+                order = np.argsort(-exact, kind="stable")[:k]
+                order = order[exact[order] >= bounds[i]]
+                rows.append((np.full(len(order), asked[i]), ids[near[order]], exact[order]))
         return pa.Table.from_arrays([pa.array(np.concatenate(c)).cast(t.type) for c, t in zip(zip(*rows), output)], schema=output)
 
     keys = ["cell", "part", "group"]
