@@ -76,3 +76,14 @@ def test_nulls_special_tokens_and_clashing_columns(spark):
     got = packing.pack_documents(docs, PATH, packing.Room(16), end_id=2)
     check([r[:2] for r in rows], got.collect(), 16)
     assert packing.pack_documents(docs.limit(0), PATH, packing.Room(16), end_id=2).count() == 0
+
+
+def test_long_white_space_and_repeated_rows(spark):
+    rows = [(1, " " * 120_000 + "x"), (2, "\t\n" * 60_000), (3, "twice"), (3, "twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = packing.pack_documents(docs, PATH, packing.Room(1024), end_id=2).collect()
+    twice = [r for r in got if r.doc_id == 3]
+    assert len(twice) == 2 and len({(r.sequence_id, r.offset) for r in twice}) == 2 and len({r.ids_crc32 for r in twice}) == 1
+    library = Tokenizer.from_file(PATH)
+    for doc, text in rows[:2]:
+        assert sum(r.length for r in got if r.doc_id == doc) == len(library.encode(text, add_special_tokens=False).ids) + 1

@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.llm.bpe_tables import MergeTable, byte_letters, tokenizer_path
+from tradewind.llm.bpe_tables import tokenizer_path
+from tradewind.llm.byte_encoder import ByteEncoder
 from tradewind.llm.common import in_slices, per_worker, read_table
 from tradewind.session import materialize
 
-#: How byte-level tokenizers cut a text into words, as tiktoken writes it.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that one task packs; the more, the fuller the sequences.
 PIECES_PER_TASK = 50_000
 
@@ -74,17 +73,6 @@ def best_fit(lengths: np.ndarray, room: Room) -> np.ndarray:
     return chosen
 
 
-def _encoder(path: str):
-    """tiktoken with the vocabulary of a byte-level tokenizers file; it gives the same ids several times faster."""
-    import tiktoken
-
-    table, of_letter = MergeTable(path), {letter: b for b, letter in enumerate(byte_letters())}
-    ranks = {bytes(of_letter[c] for c in token): i for token, i in table.ids.items() if token not in table.special}
-    if any(a >= b for a, b in zip(table.merged, table.merged[1:])):
-        raise ValueError("the tokenizer's ids don't follow the order of its merges")
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=table.special)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, most: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: documents as token ids with ``end_id`` behind, cut to ``most`` tokens.
 
@@ -93,11 +81,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, most: int, id_col
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = per_worker(f"byte-level encoder {tokenizer}", lambda: _encoder(tokenizer))
+        encoder = per_worker(f"byte-level encoder {tokenizer}", lambda: ByteEncoder(tokenizer))
         for batch in in_slices(batches, 1):
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.encode(text or "", special=True), end_id).astype("<u4")
                 starts = [0, *range(len(ids) % most or most, len(ids), most)]
                 rows += [(doc, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
             columns = zip(*rows) if rows else [[]] * 5
