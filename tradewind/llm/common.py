@@ -1,7 +1,8 @@
-"""What the operators share: tables, folds, and state kept by Python workers."""
+"""What the operators share: tables, folds, digests, and state kept by Python workers."""
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -58,3 +59,32 @@ def where_score(docs: DataFrame, text_col: str, keep: Callable[[list[str | None]
             yield batch.filter(pa.array(keep(batch.column(at).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(filtered, docs.schema)
+
+
+def ordered_digests(rows: DataFrame, key: str, order: str, text_col: str, separator: str) -> DataFrame:
+    """``(key, sha256)``: the SHA-256 of each key's texts in order with ``separator`` between them.
+
+    A digest takes its input in order, so the rows of a key meet in one task,
+    which reads them one after another and keeps none.
+    """
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, digest = None, None
+        for batch in in_slices(batches, 1):
+            done = []
+            for of, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if digest and of == current:
+                    digest.update((separator + text).encode())
+                    continue
+                if digest:
+                    done.append((current, digest.hexdigest()))
+                current, digest = of, hashlib.sha256(text.encode())
+            yield from _digests(done)
+        if digest:
+            yield from _digests([(current, digest.hexdigest())])
+
+    def _digests(done: list[tuple]) -> Iterator[pa.RecordBatch]:
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*done), [pa.int64(), pa.string()])], names=[key, "sha256"])
+
+    return rows.select(F.col(key).cast("long"), text_col, order).repartition(key).sortWithinPartitions(key, order).drop(order).mapInArrow(digested, f"{key} long, sha256 string")
