@@ -2,7 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``: the session, what the
 stage before it kept, and the folder of tables with the labels to learn from.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``; further columns stay as
+they are, whatever their names.  A null text counts as empty, repeated rows are
+near copies of each other, and an empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -38,11 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows are told apart by a key of their own, as ids may be missing or repeated.
     """
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-    groups = near_duplicate_groups(keyed, shingle_words=3, max_bits=2, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(place)["row_key"].alias("row_key"))
-    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
+    keyed = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "keyed")
+    texts = keyed.select("row", F.col("doc.text").alias("text"))
+    groups = near_duplicate_groups(texts, shingle_words=3, max_bits=2, id_col="row").select(F.col("doc_id").alias("row"), "component_id")
+    place = F.struct(F.col("id").isNull(), "id", "row")
+    first = keyed.select("row", F.col("doc.doc_id").alias("id")).join(groups, "row").groupBy("component_id").agg(F.min(place)["row"].alias("row"))
+    return keyed.join(first, "row", "left_semi").select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +53,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Findings belong to a text, not to an id, which may be missing or have several texts.
     """
-    found = materialize(scan_new(docs.select("text")), "ledger").where(F.size("spans") > 0).select("blob", "spans")
-    masked = docs.withColumn("blob", address(F.col("text"))).join(found, "blob", "left").withColumn("text", mask_secrets(F.col("text"), F.col("spans")))
-    length = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-    return masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = materialize(scan_new(docs.select("text")).where(F.size("spans") > 0).select("blob", "spans"), "findings")
+    placed = docs.select(F.struct("*").alias("doc"), address(F.col("text")).alias("blob")).join(found, "blob", "left")
+    masked = mask_secrets(F.col("doc.text"), F.col("spans"))
+    length = F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.char_length(masked)).cast(docs.schema["n_chars"].dataType)
+    new = {"text": masked, "n_chars": length}
+    return placed.select(*(new.get(name, F.col("doc").getField(name)).alias(name) for name in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
