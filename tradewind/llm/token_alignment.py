@@ -28,7 +28,7 @@ from tradewind.llm.common import in_slices, per_worker, read_table
 from tradewind.session import materialize
 
 #: Bytes of text whose tokens are aligned, listed and joined together.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Token ends that one piece of a merge takes.
 PIECE_ENDS = 1 << 16
 
