@@ -26,8 +26,28 @@ WORDS = rf"""'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}]+|[\p{{N}}]|[^{SPACE}\p{{L}}\p{{N}
 WORD_END = "</w>"
 #: Stands for the word end inside this module: no byte is written by it.
 END = "\n"
-#: Parts that a worker remembers at most; it forgets all of them beyond.
-REMEMBERED = 400_000
+#: Parts and words after which a worker begins to forget those it no longer meets.
+REMEMBERED = 300_000
+#: Letters up to which looking at all pairs for each merge takes less time than keeping a heap of them.
+SHORT_WORD = 40
+
+
+class Memory(dict):
+    """Remembers what was used of late: at :data:`REMEMBERED` entries it starts anew, and goes on with those of the last start that are asked for."""
+
+    def __init__(self) -> None:
+        self.older: dict[str, str] = {}
+
+    def __missing__(self, key: str) -> str:
+        self[key] = value = self.older[key]
+        return value
+
+    def new(self, keys: Iterable[str]) -> list[str]:
+        """The different ones of ``keys`` that it doesn't know."""
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        return [key for key in set(keys).difference(self) if key not in self.older]
 
 
 class WordCodec:
@@ -43,12 +63,16 @@ class WordCodec:
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.table.special)) + ")")
         self.tokens = {t.removesuffix(WORD_END) + END if t.endswith(WORD_END) and t != WORD_END else t: i for t, i in self.table.ids.items()}
         self.spelled = {i: t for t, i in self.tokens.items()}
-        self.longest = max(map(len, self.tokens))
+        # Lengths of the tokens that begin with the same three letters, longest first
+        by_start: dict[str, set[int]] = {}
+        for token in self.tokens:
+            by_start.setdefault(token[:3], set()).add(len(token))
+        self.lengths = {start: (*sorted(sizes | {2}, reverse=True),) for start, sizes in by_start.items() if len(start) == 3}
         self.written = {str(i): t for t, i in [*self.table.ids.items(), *self.table.special.items()]}
         self.known = np.zeros(0, dtype=np.int64)
         self.holds = np.zeros(0, dtype=bool)
-        self.parts: dict[str, str] = {}
-        self.coded: dict[str, str] = {}
+        self.parts = Memory()
+        self.coded = Memory()
         self.merged_in_full = 0
 
     def exact(self, spelled: str) -> list[int]:
@@ -56,19 +80,34 @@ class WordCodec:
         chars = list(spelled.removesuffix(END))
         if spelled.endswith(END):
             chars[-1] += END
-        return self.table.merge([self.tokens[c] for c in chars])[0]
+        ids = [self.tokens[c] for c in chars]
+        if len(ids) > SHORT_WORD:
+            return self.table.merge(ids)[0]
+        rank_of, merged, none = self.table.rank_of, self.table.merged, len(self.table.merged)
+        ranks = [rank_of.get(a << 20 | b, none) for a, b in zip(ids, ids[1:])]
+        while ranks and (rank := min(ranks)) < none:
+            i = ranks.index(rank)
+            ids[i : i + 2] = [merged[rank]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of.get(ids[i - 1] << 20 | ids[i], none)
+            if i < len(ranks):
+                ranks[i] = rank_of.get(ids[i] << 20 | ids[i + 1], none)
+        return ids
 
     def propose(self, spelled: str) -> list[int]:
         """Greedy longest tokens; empty if they don't cover the word with its end."""
-        ids, at, tokens = [], 0, self.tokens
+        ids, at, tokens, lengths = [], 0, self.tokens, self.lengths
         while at < len(spelled):
-            for end in range(min(len(spelled), at + self.longest), at, -1):
-                if (token := tokens.get(spelled[at:end])) is not None:
+            for size in lengths.get(spelled[at : at + 3], (2,)):
+                if (token := tokens.get(spelled[at : at + size])) is not None:
                     break
             else:
-                return []
+                size = 1
+                if (token := tokens.get(spelled[at])) is None:
+                    return []
             ids.append(token)
-            at = end
+            at += size
         return ids
 
     def _compatible(self, pairs: np.ndarray) -> np.ndarray:
@@ -106,7 +145,7 @@ class WordCodec:
     def _learn(self, parts: list[str]) -> dict[str, str]:
         """The ids, written out, of parts of texts that are new."""
         pieces: list[list[str]] = []
-        spelled: dict[str, None] = {}
+        spelled: list[str] = []
         for part in parts:
             row = []
             for k, piece in enumerate(self.special.split(part)):
@@ -115,21 +154,17 @@ class WordCodec:
                     continue
                 for word in self.words.findall(piece.lower() if piece.isascii() else self.normalize(piece)):
                     row.append(word := word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters) + END)
-                    if word not in self.coded:
-                        spelled[word] = None
+                    spelled.append(word)
             pieces.append(row)
-        for word, ids in zip(spelled, self.encode_words(list(spelled)), strict=True):
+        new = self.coded.new(spelled)
+        for word, ids in zip(new, self.encode_words(new), strict=True):
             self.coded[word] = " ".join(map(str, ids))
-        return {part: " ".join(self.coded.get(x, x) for x in row) for part, row in zip(parts, pieces, strict=True)}
+        return {part: " ".join(self.coded[x] if x[-1] == END else x for x in row) for part, row in zip(parts, pieces, strict=True)}
 
     def encode(self, texts: Iterable[str]) -> Iterator[str]:
         """The ids of each text in decimal, joined by spaces."""
         cut = [text.split(" ") for text in texts]
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-            self.coded.clear()
-        new = {part for parts in cut for part in parts if part not in self.parts}
-        self.parts.update(self._learn(list(new)))
+        self.parts.update(self._learn(self.parts.new(part for parts in cut for part in parts)))
         for parts in cut:
             yield " ".join(filter(None, map(self.parts.__getitem__, parts)))
 
