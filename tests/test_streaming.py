@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import table_folder
 from tradewind import schemas
-from tradewind.plans import documents, ticks, topics
+from tradewind.plans import bars, documents, ticks, topics
 from tradewind.sinks import topic_sink
 from tradewind.sources import tables
 from tradewind.sources.topics import TRADE, load_writer_schemas
@@ -432,3 +432,44 @@ def test_published_stream_survives_a_restart(spark, scratch):
     published = spark.read.parquet(topic).select(F.col("offset").alias("seq"), "key", "value")
     batch = topics.publish_trade_topic(spark, folder)
     assert published.count() == batch.count() and published.exceptAll(batch).count() == 0
+
+
+def test_published_news_and_unsent_trades_survive_a_restart(spark, scratch):
+    folder = table_folder("sf0.001")
+    files = _split(f"{folder}/market_news.parquet", "seq", scratch, 3)
+    source, topic, ckpt = (os.path.join(scratch, n) for n in ("source", "topic", "ckpt"))
+    writers = load_writer_schemas(tables.schema_registry(spark, folder))
+
+    def start():
+        news = spark.readStream.schema(schemas.MARKET_NEWS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+        return topic_sink.publish_stream(topics.encode_news(news, writers)[0], topic, ckpt, "market.news", spread_by="key")
+
+    _run_twice(start, files, source, 1)
+    columns = ["key", "value", "timestamp", "partition", "offset"]
+    published, batch = spark.read.parquet(topic).select(columns), topics.publish_news_topic(spark, folder).select(columns)
+    assert published.count() == batch.count() and published.exceptAll(batch).count() == 0
+
+    trades = os.path.join(scratch, "trades")
+    spark.read.parquet(f"{folder}/stock_trades.parquet").write.parquet(trades)
+    report = os.path.join(scratch, "unsent")
+    _, unsent = topics.encode_trades(_trade_stream(spark, trades), writers)
+    topic_sink.report_stream(unsent, report, os.path.join(scratch, "unsent-ckpt"), "market.trades", trigger_once=True).awaitTermination()
+    _, expected = topics.encode_trades(tables.stock_trades_once(spark, folder), writers)
+    reported = spark.read.parquet(report).select("seq", "reason").distinct()
+    assert reported.count() == expected.count() > 0 and reported.exceptAll(expected.select("seq", "reason")).count() == 0
+
+
+def test_late_trades_correct_price_bars(spark, scratch):
+    folder = table_folder("sf0.01")
+    files = _split(f"{folder}/trade_messages.parquet", "hash(partition, \"offset\")", scratch, 4)  # read in any order
+    source, table, parts, quarantine, ckpt = (os.path.join(scratch, n) for n in ("source", "bars", "parts", "quarantine", "ckpt"))
+    writers = load_writer_schemas(tables.schema_registry(spark, folder))
+
+    def start():
+        raw = jobs.topic_folder(spark, source, max_files_per_trigger=1)
+        return jobs.price_bars_job(raw, writers, table, parts, quarantine, ckpt)
+
+    _run_twice(start, files, source, 2)
+    batch = bars.price_bars_job(spark, folder)
+    kept = spark.read.parquet(table).select(batch.columns)
+    assert kept.count() == batch.count() and kept.exceptAll(batch).count() == 0

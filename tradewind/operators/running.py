@@ -19,9 +19,10 @@ levels, the classic parallel prefix scan:
    its measured size is small.
 
 Supported aggregates are the monoids ``sum``, ``min``, ``max``, ``count``,
-``last`` (the last non-null value along the order) and ``first`` (the value
-of the key's first row, null or not).  ``previous=True`` gives the value over
-the rows strictly before the current one.
+``last`` (the last non-null value along the order), ``first`` (the value of
+the key's first row, null or not) and ``next``, which looks the other way: the
+first non-null value from the current row on.  ``previous=True`` leaves out the
+current row.
 
 Piece totals are a hash aggregate with map-side combine, so they move a
 few rows per piece, not the input; only the piece windows shuffle the rows.
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import timestamps
 
-_KINDS = ("sum", "min", "max", "count", "last", "first")
+_KINDS = ("sum", "min", "max", "count", "last", "first", "next")
 
 DEFAULT_BUCKET_SECONDS = 900
 
@@ -65,8 +66,9 @@ def time_bucket(ts: Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
     return ((micros - F.pmod(micros, F.lit(width))) / width).cast("long")
 
 
-def _local(spec: Running, window: Window) -> Column:
-    frame = window.rowsBetween(Window.unboundedPreceding, -1 if spec.previous else Window.currentRow)
+def _local(spec: Running, window: Window, back: Window) -> Column:
+    # Looking ahead is looking back along the reversed order; Spark reads a frame that ends at the last row anew for every row.
+    frame = (back if spec.kind == "next" else window).rowsBetween(Window.unboundedPreceding, -1 if spec.previous else Window.currentRow)
     if spec.kind == "first":
         return F.first(F.struct(spec.value.alias("v"))).over(frame)
     if spec.kind == "sum":
@@ -91,11 +93,13 @@ def _piece_total(spec: Running, order_key: Column) -> Column:
         return F.min(spec.value)
     if spec.kind == "max":
         return F.max(spec.value)
+    if spec.kind == "next":
+        return F.min_by(spec.value, F.when(spec.value.isNotNull(), order_key))
     return F.max_by(spec.value, F.when(spec.value.isNotNull(), order_key))
 
 
-def _carry(spec: Running, col: str, window: Window) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+def _carry(spec: Running, col: str, window: Window, back: Window) -> Column:
+    earlier = (back if spec.kind == "next" else window).rowsBetween(Window.unboundedPreceding, -1)
     c = F.col(col)
     if spec.kind == "first":
         return F.first(c).over(earlier)
@@ -142,9 +146,10 @@ def running(
     bcol = "__bucket"
     based = df.withColumn(bcol, bucket)
     piece = Window.partitionBy(*keys, bcol).orderBy(*order)
+    piece_back = Window.partitionBy(*keys, bcol).orderBy(*[c.desc() for c in order])
     local_names = {s.out: f"__local_{s.out}" for s in specs}
     with_local = based.select(
-        "*", *[_local(s, piece).alias(local_names[s.out]) for s in specs]
+        "*", *[_local(s, piece, piece_back).alias(local_names[s.out]) for s in specs]
     )
 
     order_key = F.struct(*order)
@@ -152,8 +157,9 @@ def running(
         *[_piece_total(s, order_key).alias(f"__total_{s.out}") for s in specs]
     )
     across = Window.partitionBy(*keys).orderBy(bcol)
+    across_back = Window.partitionBy(*keys).orderBy(F.desc(bcol))
     carries = totals.select(
-        *keys, bcol, *[_carry(s, f"__total_{s.out}", across).alias(f"__carry_{s.out}") for s in specs]
+        *keys, bcol, *[_carry(s, f"__total_{s.out}", across, across_back).alias(f"__carry_{s.out}") for s in specs]
     )
 
     joined = with_local.join(carries, on=[*keys, bcol], how="left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradewind import schemas
 from tradewind.functions import documents, timestamps
+from tradewind.operators.running import Running, running
 from tradewind.session import ensure_utc
 from tradewind.sinks.index_sink import bulk_request_lines
 from tradewind.sources import tables
@@ -23,6 +24,9 @@ ARRIVAL_ORDER = ["arrival_ts", "seq"]
 # Columns that decide a trade's index and document id.
 ROUTE_COLUMNS = ["sector", "customer_id", "symbol", "transaction_timestamp"]
 
+# Actions of the whole log among which one task looks for a document's next one.
+ACTIONS_PER_PIECE = 1_000_000
+
 # Action kinds the index applies; anything else is reported, not applied.
 APPLIED_OPS = (schemas.UPSERT, schemas.DELETE)
 
@@ -147,6 +151,32 @@ def apply_index_actions(spark: SparkSession, folder: str) -> DataFrame:
     return apply_actions(tables.index_actions(spark, folder))
 
 
+def document_versions(actions: DataFrame) -> DataFrame:
+    """Every version that a document had, with the action that ended it.
+
+    Looks from each upsert ahead to the next action on its document, in pieces
+    of the log, so a document that changes all the time is shared among tasks.
+    """
+    next_action = F.struct("seq", "op")
+    known = running(
+        applicable_actions(actions).select("index", "id", "seq", "op", "payload"), ["index", "id"], [F.col("seq")],
+        F.floor(F.col("seq") / ACTIONS_PER_PIECE),
+        [Running("version", "count", F.when(F.col("op") == schemas.UPSERT, 1)), Running("ended", "next", next_action, previous=True)])
+    return known.where(F.col("op") == schemas.UPSERT).select(
+        "index", "id", "version", "seq", F.col("ended.seq").alias("ended_seq"), F.col("ended.op").alias("ended_by"), "payload")
+
+
+def contents_after(versions: DataFrame, seq: int) -> DataFrame:
+    """What the indexes held just after action ``seq``."""
+    return versions.where((F.col("seq") <= seq) & (F.col("ended_seq").isNull() | (F.col("ended_seq") > seq)))
+
+
+def document_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of all indexed documents, from the action log."""
+    ensure_utc(spark)
+    return document_versions(tables.index_actions_once(spark, folder))
+
+
 def unknown_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Actions with an op the index does not apply, one row per seq."""
     return tables.index_actions_once(spark, folder).filter(
@@ -293,6 +323,13 @@ WITH c AS (""" + COMPACT_INDEX_ACTIONS_SQL + """)
 SELECT index, id, seq, payload FROM c WHERE op = 'upsert'
 """
 
+DOCUMENT_VERSION_HISTORY_SQL = """
+WITH a AS (SELECT DISTINCT index, id, seq, op, payload FROM index_actions WHERE op IN ('upsert', 'delete')),
+o AS (SELECT *, COUNT(*) FILTER (op = 'upsert') OVER w AS version, LEAD(seq) OVER w AS ended_seq, LEAD(op) OVER w AS ended_by
+      FROM a WINDOW w AS (PARTITION BY index, id ORDER BY seq))
+SELECT index, id, version, seq, ended_seq, ended_by, payload FROM o WHERE op = 'upsert'
+"""
+
 INDEX_DOCUMENT_COUNTS_SQL = """
 WITH c AS (""" + COMPACT_INDEX_ACTIONS_SQL + """)
 SELECT index, COUNT(*) FILTER (WHERE op = 'upsert')::BIGINT AS documents,

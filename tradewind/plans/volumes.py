@@ -21,6 +21,9 @@ from tradewind.sources import tables
 
 ARRIVAL_ORDER = ["arrival_ts", "seq"]
 
+# Arrival time that one task of the leaderboard fold covers in an industry.
+PIECE_SECONDS = 3600
+
 # Columns the volume jobs read from the trade table (with seq).
 VOLUME_COLUMNS = ["symbol", "industry", "shares", "arrival_ts"]
 
@@ -129,6 +132,7 @@ def change_log(
         total_col="running_shares",
         n=n,
         pass_cols=pass_cols,
+        piece=time_bucket(F.col(time_col), PIECE_SECONDS),
     )
     return log.select(
         *pass_cols,

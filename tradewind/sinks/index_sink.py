@@ -6,7 +6,7 @@ not serialisable and must not be shared across executors).  Actions are
 hash-partitioned by ``(index, id)`` and sorted by ``seq`` inside each
 partition, so every document's actions reach the service in order while
 partitions send in parallel.  Each bulk holds at most ``flush_max_actions``
-actions; items the service rejects are retried with exponential backoff
+actions; items the service rejects, alone or with the whole bulk when it is busy, are retried with exponential backoff
 (2,000 ms, then doubling) up to ``max_retries`` times, after which the task
 fails and Spark re-runs it.  Upserts replace whole documents and deletes of
 missing documents change nothing, so a re-run converges to the same state.
@@ -15,7 +15,9 @@ missing documents change nothing, so a re-run converges to the same state.
 from __future__ import annotations
 
 import json
+import logging
 import time
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Sequence
 from typing import Protocol
@@ -29,27 +31,45 @@ DEFAULT_FLUSH_MAX_ACTIONS = 1
 DEFAULT_MAX_RETRIES = 3
 DEFAULT_BACKOFF_MS = 2000
 
+#: Answers by which a service turns down a whole bulk for now.
+BUSY = (429, 502, 503, 504)
+
+log = logging.getLogger(__name__)
+
+
+class Rejection(int):
+    """Position of a rejected action in its bulk, with the service's ``reason``."""
+
+    reason = "unknown"
+
+    @classmethod
+    def of(cls, position: int, reason: str) -> Rejection:
+        rejection = cls(position)
+        rejection.reason = reason
+        return rejection
+
 
 class BulkTransport(Protocol):
     def send(self, lines: Sequence[str]) -> Sequence[int]:
         """Send one bulk body (two lines per upsert, one per delete).
 
         Returns the positions (0-based, per action) of actions that failed
-        and may be retried; raises on a transport error.
+        and may be retried, as :class:`Rejection` where the reason is known;
+        raises on a transport error.
         """
         ...
 
     def close(self) -> None: ...
 
 
-def rejected_actions(answer: dict) -> list[int]:
+def rejected_actions(answer: dict) -> list[Rejection]:
     """Positions of the actions that a service's answer to a bulk rejects.
 
     A delete of a missing document (404) and an upsert older than the document
     held (409) leave the service as it should be.
     """
     results = [next(iter(item.items())) for item in answer["items"]]
-    return [i for i, (op, result) in enumerate(results)
+    return [Rejection.of(i, f"{result['status']} {json.dumps(result.get('error', ''))}") for i, (op, result) in enumerate(results)
             if result["status"] >= 300 and result["status"] != 409 and (op, result["status"]) != ("delete", 404)]
 
 
@@ -63,13 +83,27 @@ class HttpTransport:
     def send(self, lines: Sequence[str]) -> Sequence[int]:
         body = "".join(f"{line}\n" for line in lines).encode()
         request = urllib.request.Request(self.url, body, {"Content-Type": "application/x-ndjson"})
-        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-            return rejected_actions(json.load(response))
+        try:
+            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+                return rejected_actions(json.load(response))
+        except urllib.error.HTTPError as error:
+            if error.code not in BUSY:
+                raise
+            return [Rejection.of(i, f"{error.code} {error.reason}") for i in range(count_actions(lines))]
 
     def close(self) -> None:
         """Nothing stays open between bulks."""
 
 
+def count_actions(lines: Sequence[str]) -> int:
+    """Number of actions in a bulk body; all but deletes have a document line."""
+    at = actions = 0
+    while at < len(lines):
+        at += 1 if "delete" in json.loads(lines[at]) else 2
+        actions += 1
+    return actions
+
+
 def bulk_request_lines(actions: DataFrame) -> DataFrame:
     """Per action: the bulk header line and the document line (null for deletes).
 
@@ -123,7 +157,10 @@ def send_in_bulks(
             pending = [pending[i] for i in failed]
             if attempt < max_retries:
                 sleep(backoff_ms * (2 ** attempt) / 1000.0)
-        raise BulkFailed(f"{len(pending)} actions failed after {max_retries} retries")
+        for row, rejection in zip(pending, failed):
+            log.error("rejected %s: %s", row["action_line"], getattr(rejection, "reason", Rejection.reason))
+        first = f"{pending[0]['action_line']}: {getattr(failed[0], 'reason', Rejection.reason)}"
+        raise BulkFailed(f"{len(pending)} actions failed after {max_retries} retries, the first of them {first}")
 
     sent = 0
     batch: list = []
