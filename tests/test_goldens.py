@@ -71,6 +71,26 @@ def test_window_edges(spark):
         assert sum(c for _, c in rows.values()) == 3 * 60
 
 
+def test_windows_of_a_key_are_cut_along_time(spark):
+    data = [(BASE + dt.timedelta(days=day, seconds=s), "k", 1) for day in range(2) for s in (0, 300, 86_395)]
+    df = spark.createDataFrame(data, "t timestamp, k string, v int")
+    daily = windows.sliding_sums(df, F.col("t"), ["k"], F.col("v"), num_partitions=64)
+    assert daily.select(F.spark_partition_id()).distinct().count() > 1
+    whole = windows.sliding_sums(df, F.col("t"), ["k"], F.col("v"), piece_seconds=864_000)
+    short = windows.sliding_sums(df, F.col("t"), ["k"], F.col("v"), piece_seconds=600)
+    expected = df.groupBy(F.window("t", "600 seconds", "10 seconds").alias("w"), "k").agg(F.sum("v"), F.count("*")).select("w.start", "w.end", "k", "sum(v)", "count(1)")
+    for got in (daily, whole, short):
+        assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_parallel_reduce_equals_the_fold(spark):
+    rows = [(n, "ab"[n % 7 == 0], chr(97 + n % 26)) for n in range(100)]
+    df = spark.createDataFrame(rows, "i long, k string, v string")
+    folded = keyed.rolling_reduce(df, ["k"], ["i"], "v", lambda a, b: (a + b)[-30:], "r")
+    pieces = keyed.parallel_reduce(df, ["k"], ["i"], "v", lambda a, b: (a + b)[-30:], "r", F.floor(F.col("i") / 9))
+    assert pieces.columns == folded.columns and sorted(pieces.collect()) == sorted(folded.collect())
+
+
 def test_latest_value_pairing(spark):
     at = [BASE + dt.timedelta(seconds=s) for s in range(8)]
     summaries = spark.createDataFrame(

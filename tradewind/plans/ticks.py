@@ -1,7 +1,7 @@
 """Keyed per-trade state: change-only ticks, running extremes, net positions, first trades.
 
 In a stream each of these keeps a small state per key across micro-batches
-(see :mod:`tradewind.streaming.keyed`).  Over a landed table the same results
+(see :mod:`tradewind.streaming.state`).  Over a landed table the same results
 are prefix aggregates along arrival order, computed with the hot-key-safe
 two-level scan of :mod:`tradewind.operators.running`.
 """
