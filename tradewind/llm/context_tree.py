@@ -1,151 +1,124 @@
-"""Context-tree weighting over the bytes of words.
+"""Context-tree weighting over the bytes of texts.
 
 A byte is eight binary choices.  For each choice, every context of up to
 ``DEPTH`` preceding bytes keeps a Krichevsky-Trofimov estimate, and a node
-weighs its own estimate against the contexts below it by how well each
-describes the corpus.  Contexts reach back to the space before a word and no
-further, so a word has one probability wherever it stands.
-
-The tree is as deep as the corpus supports: it holds the ``CONTEXTS`` contexts
-seen most often.  Bytes whose longer context is not among them form a leaf of
-their own below the node that they reach.
+weighs its own estimate against the contexts one byte longer by how well each
+describes the corpus.  Contexts run on across spaces and line breaks; before a
+text, and behind it, stands a byte that no text holds.
+
+The tree holds every context that the corpus has.  A byte with its context, a
+gram, is one number with the latest byte of the context first, so contexts that
+end alike are neighbours.  Those that end with the same two bytes form a branch
+that one task weighs; what lies above the branches has a fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of context at most, and nodes of the tree at most.  The model takes 1 KB a node and is sent to every task.
-DEPTH, CONTEXTS = 5, 1 << 15
-SPACE = 32
-
-
-def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of words, each with a closing space; how many bytes of context each has; and the word it is in."""
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", dtype=np.uint8)
-    at = np.arange(len(data))
-    opened = np.maximum.accumulate(np.where(data == SPACE, at, 0))
-    word = np.cumsum(data == SPACE) - 1
-    return data, np.minimum(at[1:] - opened[:-1], DEPTH), word[:-1]
-
+#: Bytes of context at most, and how many of them the contexts of a branch share.
+DEPTH, BRANCH = 4, 2
+#: Stands before and behind each text; UTF-8 has no such byte.
+BORDER = 0xFF
 
-def _contexts(data: np.ndarray, reach: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions with ``depth`` bytes of context, and those contexts as ``depth << 40 | bytes``, the latest byte lowest."""
-    at = np.flatnonzero(reach >= depth)
-    code = np.full(len(at), depth << 40, dtype=np.int64)
-    for i in range(depth):
-        code |= data[at - i].astype(np.int64) << (8 * i)
-    return at, code
 
-
-def context_counts(words: DataFrame) -> DataFrame:
-    """``(context, byte, n)``: how often each byte follows each context, from words ``(word, n)``."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, reach, word = _positions([w.encode("utf-8", "surrogatepass") for w in batch.column(0).to_pylist()])
-            n = batch.column(1).to_numpy()[word] if batch.num_rows else np.zeros(0)
-            for depth in range(DEPTH + 1 if batch.num_rows else 0):
-                at, code = _contexts(data, reach, depth)
-                codes, inverse = np.unique(code << 8 | data[at + 1], return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(np.bincount(inverse, weights=n[at]), pa.float64())], names=["code", "n"])
-
-    sums = words.select("word", "n").mapInArrow(counted, "code long, n double").groupBy("code").agg(F.sum("n").alias("n"))
-    return sums.select(F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(F.lit(255)).cast("int").alias("byte"), "n")
+def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte of the texts and of the end of each, and the text it is in."""
+    data = np.frombuffer((bytes([BORDER]) * DEPTH).join([b"", *texts, b""]), dtype=np.uint8).astype(np.int64)
+    sizes = np.array([len(text) + 1 for text in texts], dtype=np.int64)
+    text = np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(len(text)) + DEPTH + text * (DEPTH - 1)
+    code = data[at]
+    for back in range(1, DEPTH + 1):
+        code |= data[at - back] << 8 * (DEPTH + 1 - back)
+    return code, text
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series, started six steps higher where it is exact to about 1e-9."""
-    shift = np.log(x * (x + 1) * (x + 2)) + np.log((x + 3) * (x + 4) * (x + 5))
-    y = x + 6
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
-
-
-def _choices(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at each of the 255 binary choices, from counts of the 256 bytes."""
-    halves = [counts.reshape(len(counts), 1 << k, 2, -1).sum(axis=3) for k in range(8)]
-    return np.concatenate([h[:, :, 0] for h in halves], axis=1), np.concatenate([h[:, :, 1] for h in halves], axis=1)
-
-
-def _estimate(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of all choices seen, and the probability that the next is a one."""
-    zeros, ones = _choices(counts)
-    total = zeros + ones
-    block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(total + 1)
-    return np.where(total > 0, block, 0.0), (ones + 0.5) / (total + 1)
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """Sorted contexts with the log10 probability of each byte after them."""
-
-    contexts: np.ndarray
-    log10: np.ndarray
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with its closing space."""
-        data, reach, word = _positions(words)
-        node = np.zeros(len(reach), dtype=np.int64)
-        for depth in range(1, DEPTH + 1):
-            at, code = _contexts(data, reach, depth)
-            found = np.minimum(np.searchsorted(self.contexts, code), len(self.contexts) - 1)
-            hit = self.contexts[found] == code
-            node[at[hit]] = found[hit]
-        return np.bincount(word, weights=self.log10[node, data[1:]], minlength=len(words))
-
-
-def fit_context_tree(counts: DataFrame) -> ContextTree:
-    """Weigh the tree of the most frequent contexts of :func:`context_counts`.
-
-    A context is seen at least as often as any longer one, so the tree holds
-    each node's parent too.  Without any counts all bytes are equally likely.
+    """Logarithm of the gamma function for positive numbers, by Stirling's series eight steps up."""
+    y = x + 8
+    steps = np.log(x)
+    for i in range(1, 8):
+        steps += np.log(x + i)
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - steps
+
+
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability of so many zeros and ones under the Krichevsky-Trofimov estimator."""
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
+
+
+class Level:
+    """All nodes of one depth: counts, and the log probability by their own estimate and by the contexts below."""
+
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> None:
+        self.zeros, self.ones = zeros, ones
+        own = _log_estimate(zeros, ones)
+        self.weighted = own if below is None else np.logaddexp(own, below) - np.log(2)
+        self.trust = np.ones(len(own)) if below is None else 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
+
+    def mixed(self, node: np.ndarray, bit: np.ndarray, below: np.ndarray | float) -> np.ndarray:
+        """Probability of each bit at its node, given the one that longer contexts say."""
+        zeros, ones, trust = self.zeros[node], self.ones[node], self.trust[node]
+        return trust * (np.where(bit, ones, zeros) + 0.5) / (zeros + ones + 1) + (1 - trust) * below
+
+
+def _choices(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of a byte's eight choices: which one it is, as 1 followed by the bits before it, and the bit chosen."""
+    byte, level = code & 0xFF, np.arange(8)[:, None]
+    return (1 << level) | byte >> (8 - level), byte >> (7 - level) & 1
+
+
+def _branch(code: np.ndarray, n: np.ndarray) -> tuple[list[tuple[Level, np.ndarray]], np.ndarray]:
+    """Levels of a branch from the deepest up, each with the node of every choice, and the names of the topmost nodes."""
+    choice, bit = _choices(code)
+    weights, levels, below = np.broadcast_to(n, choice.shape).ravel(), [], None
+    for depth in range(DEPTH, BRANCH - 1, -1):
+        names, node = np.unique((code >> 8 * (DEPTH + 1 - depth)) << 8 | choice, return_inverse=True)
+        node = node.reshape(choice.shape)
+        ones = np.bincount(node.ravel(), weights=weights * bit.ravel(), minlength=len(names))
+        zeros = np.bincount(node.ravel(), weights=weights, minlength=len(names)) - ones
+        if levels:
+            deeper, its_node = levels[-1]
+            above = np.empty(len(deeper.weighted), dtype=np.int64)
+            above[its_node] = node
+            below = np.bincount(above, weights=deeper.weighted, minlength=len(names))
+        levels.append((Level(zeros, ones, below), node))
+    return levels, names
+
+
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """``(gram, score)``: the log10 probability of each gram's byte after its context.
+
+    ``counts`` has ``gram`` and ``n``, how often the corpus has it, which may be
+    0; it is read twice.
     """
-    chosen = counts.groupBy("context").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "context").limit(CONTEXTS).select("context")
-    rows = counts.join(F.broadcast(chosen), "context").toArrow()
-    contexts, at = np.unique(np.append(rows["context"].to_numpy(), 0), return_inverse=True)
-    table = np.zeros((len(contexts), 256))
-    table[at[:-1], rows["byte"].to_numpy()] = rows["n"].to_numpy()
-    depth = contexts >> 40
-    parents = np.searchsorted(contexts, np.where(depth > 0, (depth - 1) << 40 | contexts & ((1 << 8 * np.maximum(depth - 1, 0)) - 1), 0))
-
-    weighted = np.zeros((len(contexts), 255), dtype=np.float32)  # log probability under the node and all below
-    own_share = np.ones((len(contexts), 255), dtype=np.float32)
-    below, rest = np.zeros_like(weighted), table.copy()
-    np.subtract.at(rest, parents[depth > 0], table[depth > 0])
-    levels = [np.flatnonzero(depth == d) for d in range(DEPTH + 1)]
-    for nodes in reversed(levels):
-        for part in np.array_split(nodes, len(nodes) // 2048 + 1):
-            if not len(part):
-                continue
-            block, _ = _estimate(table[part])
-            if depth[part[0]] < DEPTH:
-                split = below[part] + _estimate(np.maximum(rest[part], 0))[0]
-                both = np.logaddexp(block, split)
-                own_share[part], block = np.exp(block - both), both - np.log(2)
-            weighted[part] = block
-            if depth[part[0]]:
-                np.add.at(below, parents[part], weighted[part])
-
-    log10 = np.zeros((len(contexts), 256), dtype=np.float32)
-    settled, open_share = np.zeros_like(weighted), np.ones_like(weighted)  # what the contexts above have said of a one, and left open
-    for nodes in levels:
-        for part in np.array_split(nodes, len(nodes) // 2048 + 1):
-            if not len(part):
-                continue
-            above, left = (settled[parents[part]], open_share[parents[part]]) if depth[part[0]] else (0.0, 1.0)
-            own = own_share[part]
-            _, one = _estimate(table[part])
-            settled[part], open_share[part] = above + left * own * one, left * (1 - own)
-            one = np.clip(settled[part] + open_share[part] * _estimate(np.maximum(rest[part], 0))[1], 1e-9, 1 - 1e-9)
-            value = np.zeros((len(part), 1))
-            for k in range(8):
-                p = one[:, (1 << k) - 1 : (2 << k) - 1]
-                value = np.stack([value + np.log10(1 - p), value + np.log10(p)], axis=2).reshape(len(part), -1)
-            log10[part] = value
-    return ContextTree(contexts, log10)
+    branches = counts.groupBy(F.shiftright("gram", 8 * (DEPTH + 1 - BRANCH)))
+
+    def tops(rows: pa.Table) -> pa.Table:
+        levels, names = _branch(rows["gram"].to_numpy(), rows["n"].to_numpy())
+        top = levels[-1][0]
+        node = (names >> 16) << 8 | names & 0xFF  # the same choice after the latest byte alone
+        return pa.table({"node": node, "zeros": top.zeros, "ones": top.ones, "below": top.weighted})
+
+    # At most one row for each choice after each byte: 65,280
+    sums = branches.applyInArrow(tops, "node long, zeros double, ones double, below double").groupBy("node").agg(
+        *(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toArrow()
+    trunk = np.zeros((3, 1 << 16))
+    trunk[:, sums["node"].to_numpy()] = [sums[c].to_numpy() for c in ("zeros", "ones", "below")]
+    first = Level(*trunk)
+    root = Level(*(values.reshape(256, 256).sum(axis=0) for values in (first.zeros, first.ones, first.weighted)))
+
+    def scored(rows: pa.Table) -> pa.Table:
+        code = rows["gram"].to_numpy()
+        choice, bit = _choices(code)
+        chance: np.ndarray | float = 0.0
+        for level, node in _branch(code, rows["n"].to_numpy())[0]:
+            chance = level.mixed(node, bit, chance)
+        chance = first.mixed((code >> 8 * DEPTH) << 8 | choice, bit, chance)
+        return pa.table({"gram": code, "score": np.log10(root.mixed(choice, bit, chance)).sum(axis=0)})
+
+    return branches.applyInArrow(scored, "gram long, score double")

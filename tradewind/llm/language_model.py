@@ -1,9 +1,9 @@
 """Log probabilities of whole texts, by words counted one by one and by a context tree over their bytes.
 
-Both models see a text as its lower-cased words and an end.  They are learned
-from the table of different words with their counts, which also holds each
-word's probability under the tree.  Frequent words go to every task; for the
-others, documents and words meet in a join.
+Texts are handled in slices of bounded size.  A slice lists its different words
+and grams (a byte with the bytes before it) once with their counts.  Spark adds
+the lists up to the counts of the corpus, and each slice looks up its own words
+and grams, a small part of what its texts hold.
 """
 
 from __future__ import annotations
@@ -14,40 +14,81 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.llm.common import fold_of, in_slices, read_table
-from tradewind.llm.context_tree import context_counts, fit_context_tree
+from tradewind.llm.context_tree import gram_scores, grams
 from tradewind.session import materialize
 
 #: The end of a text, as a word; no other word holds white space.
 END = "\n"
-#: Words sent to every task at most, none of them longer than so many characters.
-FREQUENT, FREQUENT_LENGTH = 300_000, 24
+#: Bytes of text that list their words and grams together, and that are taken apart at once.
+SLICE_BYTES, PART_BYTES = 32 << 20, 2 << 20
+
+SLICED = "slice long, doc_id long, text string, words array<string>, word_counts array<long>, grams array<long>, gram_counts array<long>"
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Row and lower-cased word for each word of the texts; words are cut at ASCII white space."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    """Text and spelling of each word of lower-cased texts and of each end; words are cut at ASCII white space."""
+    lists = pc.ascii_split_whitespace(texts)
     words, rows = pc.list_flatten(lists), pc.list_parent_indices(lists)
     real = pc.not_equal(words, "")
-    return rows.filter(real).to_numpy(), words.filter(real)
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` for every different word of ``text`` and the end; ``n`` counts rows with ``learn`` only."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 0):
-            rows, words = _words(batch.column(0))
-            learn = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
-            coded = words.dictionary_encode()
-            n = np.bincount(coded.indices.to_numpy(), weights=learn[rows], minlength=len(coded.dictionary))
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([END])]), pa.array(np.append(n, learn.sum()).astype(np.int64))], names=["word", "n"])
-
-    return texts.select("text", "learn").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    ends = pa.array([END] * len(texts), pa.string())
+    return np.append(rows.filter(real).to_numpy(), np.arange(len(texts))), pa.concat_arrays([words.filter(real), ends])
+
+
+def _lowered(texts: pa.Array) -> pa.Array:
+    return pc.ascii_lower(pc.fill_null(texts, ""))
+
+
+class _Lists:
+    """Different words and grams of a slice with how often they occur in texts to learn from."""
+
+    def __init__(self) -> None:
+        self.size, self.words, self.grams = 0, [], []
+
+    def add(self, texts: pa.Array, learn: np.ndarray) -> None:
+        self.size += texts.nbytes
+        lowered = _lowered(texts)
+        rows, words = _words(lowered)
+        coded = words.dictionary_encode()
+        n = np.bincount(coded.indices.to_numpy(), weights=learn[rows], minlength=len(coded.dictionary))
+        self.words.append(pa.table({"word": coded.dictionary, "n": n.astype(np.int64)}))
+        code, text = grams(lowered.cast(pa.binary()).to_pylist())
+        for learned in (False, True):
+            different, n = np.unique(code[learn[text] == learned], return_counts=True)
+            self.grams.append((different, n * learned))
+
+    def row(self, number: int) -> pa.RecordBatch:
+        words = pa.concat_tables(self.words).group_by("word").aggregate([("n", "sum")])
+        codes, counts = map(np.concatenate, zip(*self.grams))
+        different, place = np.unique(codes, return_inverse=True)
+        n = np.bincount(place, weights=counts, minlength=len(different)).astype(np.int64)
+        lists = [words["word"].to_pylist(), words["n_sum"].to_pylist(), different, n]
+        return _batch([number], [None], [None], *([values] for values in lists))
+
+
+def _batch(*columns) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[field.split()[0] for field in SLICED.split(", ")])
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All texts with the number of their slice, and a row with the lists of each slice."""
+    number, lists = TaskContext.get().partitionId() << 32, _Lists()
+    for batch in in_slices(batches, 1, PART_BYTES):
+        if not batch.num_rows:
+            continue
+        lists.add(batch.column(1), batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64))
+        nothing = [None] * batch.num_rows
+        yield _batch([number] * batch.num_rows, batch.column(0), batch.column(1), *[nothing] * 4)
+        if lists.size > SLICE_BYTES:
+            yield lists.row(number)
+            number, lists = number + 1, _Lists()
+    if lists.size or lists.words:
+        yield lists.row(number)
 
 
 def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,60 +96,49 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     ``learn`` says of a row of ``docs`` whether the models learn from it.
     ``base_score`` is the log10 probability under smoothed word frequencies and
-    ``score`` the one under the context tree, which ``bits_per_byte`` gives as a
-    code length over the text's bytes and its end.  A null text counts as empty, that
-    is, as an end alone.  Repeated rows are scored each for itself.
+    ``score`` the one of the lower-cased text and its end under the context
+    tree, which ``bits_per_byte`` gives as a code length.  A null text counts as
+    empty, that is, as an end alone.  Repeated rows are scored each for itself.
     """
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    counts = materialize(word_counts(texts), "word-counts")
-    total = counts.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("different")).first()
+    sliced = materialize(texts.mapInArrow(_sliced, SLICED), "sliced-texts")
+    lists = sliced.where("words is not null")
+
+    listed_words = lists.select(F.explode(F.arrays_zip("words", "word_counts")).alias("w"))
+    words = materialize(listed_words.groupBy(F.col("w.words").alias("word")).agg(F.sum("w.word_counts").alias("n")), "word-counts")
+    total = words.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("different")).first()
     train_tokens = total.n or 0
     scale = math.log10(train_tokens + 0.5 * (total.different + 1))
-    tree = fit_context_tree(materialize(context_counts(counts.where("n > 0")), "contexts"))
-
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.column(1).to_numpy()
-            score = tree.score([w.encode("utf-8", "surrogatepass") for w in batch.column(0).to_pylist()]) if len(n) else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((n > 0).astype(np.int64)), pa.array(np.log10(n + 0.5) - scale), pa.array(score)],
-                                             names=["word", "known", "base", "tree"])
-
-    schema = "word string, known long, base double, tree double"
-    words = materialize(counts.mapInArrow(judged, schema), "words")
-    common = counts.where((F.length("word") <= FREQUENT_LENGTH) & (F.col("n") > 0)).orderBy(F.desc("n"), "word").limit(FREQUENT)
-    frequent = common.coalesce(1).mapInArrow(judged, schema).toArrow().combine_chunks()
-    names = frequent["word"].combine_chunks() if frequent.num_rows else pa.array([], pa.string())
-    values = np.stack([frequent[c].to_numpy().astype(np.float64) for c in ("known", "base", "tree")])
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document with the sums over its frequent words, and one for each of its other words."""
-        for batch in in_slices(batches, 2):
-            size = batch.num_rows
-            rows, words = _words(batch.column(2))
-            lengths = pc.fill_null(pc.binary_length(batch.column(2)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            rows, words = np.append(rows, np.arange(size)), pa.concat_arrays([words, pa.array([END] * size, pa.string())])
-            coded = words.dictionary_encode()
-            place = pc.fill_null(pc.index_in(coded.dictionary, value_set=names), -1).to_numpy(zero_copy_only=False)
-            places = place[coded.indices.to_numpy()]
-            known = places >= 0
-            sums = [np.bincount(rows[known], weights=v[places[known]], minlength=size) for v in values]
-            other, times = np.unique(rows[~known].astype(np.int64) << 32 | coded.indices.to_numpy()[~known], return_counts=True)
-            row, zeros = batch.column(0).to_numpy(), np.zeros(len(other))
-            alone = pa.array([f"{END}{r}" for r in row.tolist()], pa.string())  # meets no word, and not all in one task
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(row, row[other >> 32])), pa.concat_arrays([batch.column(1), pa.nulls(len(other), pa.int64())]),
-                pa.concat_arrays([alone, coded.dictionary.take(pa.array(other & 0xFFFFFFFF))]),
-                pa.array(np.append(np.bincount(rows, minlength=size), np.zeros(len(other), dtype=np.int64))), pa.array(np.append(np.zeros(size, dtype=np.int64), times)),
-                pa.array(np.append(lengths, np.zeros(len(other), dtype=np.int64))), *(pa.array(np.append(s, zeros)) for s in sums)],
-                names=["row", "doc_id", "word", "n_tokens", "times", "n_bytes", "known_sum", "base_sum", "tree_sum"])
-
-    parts = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        summed, "row long, doc_id long, word string, n_tokens long, times long, n_bytes long, known_sum double, base_sum double, tree_sum double")
-    added = lambda kind: F.sum(F.col(f"{kind}_sum") + F.coalesce(F.col("times") * F.col(kind), F.lit(0)))
-    scores = parts.join(words, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), added("known").cast("long").alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"), added("base").alias("base_score"), added("tree").alias("score"), F.sum("n_bytes").alias("n_bytes"))
-    return scores.withColumn("bits_per_byte", -F.col("score") * math.log2(10) / (F.col("n_bytes") + 1)).drop("row", "n_bytes")
+    listed_grams = lists.select(F.explode(F.arrays_zip("grams", "gram_counts")).alias("g"))
+    counts = materialize(listed_grams.groupBy(F.col("g.grams").alias("gram")).agg(F.sum("g.gram_counts").alias("n")), "gram-counts")
+
+    asked = lambda column, key: lists.select(F.col("slice").alias("asked_by"), F.posexplode(column).alias("place", key))
+    answers = asked("words", "word").join(words, "word").select("asked_by", F.lit(True).alias("is_word"), "place", F.col("n").cast("double").alias("value")).union(
+        asked("grams", "gram").join(gram_scores(counts), "gram").select("asked_by", F.lit(False), "place", "score"))
+
+    def summed(slice_rows: pa.Table, answers: pa.Table) -> pa.Table:
+        listed = slice_rows.filter(pc.is_valid(slice_rows["words"]))
+        names, codes = (listed[c].combine_chunks().flatten() for c in ("words", "grams"))
+        is_word, place, value = (answers[c].to_numpy() for c in ("is_word", "place", "value"))
+        n, tree = np.zeros(len(names)), np.zeros(len(codes))
+        n[place[is_word]], tree[place[~is_word]] = value[is_word], value[~is_word]
+        base, codes = np.log10(n + 0.5) - scale, codes.to_numpy()
+        done = []
+        rows = slice_rows.filter(pc.is_null(slice_rows["words"])).select(["doc_id", "text"])
+        for batch in in_slices(rows.to_batches(), 1, PART_BYTES):
+            size, lowered = batch.num_rows, _lowered(batch.column(1))
+            of, words = _words(lowered)
+            at = pc.index_in(words, value_set=names).to_numpy()
+            code, text = grams(lowered.cast(pa.binary()).to_pylist())
+            sums = np.bincount(text, weights=tree[np.searchsorted(codes, code)], minlength=size)
+            done.append(pa.table({
+                "doc_id": batch.column(0), "n_tokens": np.bincount(of, minlength=size), "n_known": np.bincount(of, weights=n[at] > 0, minlength=size).astype(np.int64),
+                "train_tokens": np.full(size, train_tokens), "base_score": np.bincount(of, weights=base[at], minlength=size), "score": sums,
+                "bits_per_byte": -sums * math.log2(10) / np.bincount(text, minlength=size)}))
+        return pa.concat_tables(done)
+
+    return sliced.select("slice", "doc_id", "text", "words", "grams").groupBy("slice").cogroup(answers.groupBy("asked_by")).applyInArrow(
+        summed, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
 
 
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
