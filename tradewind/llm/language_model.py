@@ -27,7 +27,7 @@ END = "\n"
 #: Bytes of text that list their words and grams together, and that are taken apart at once.
 SLICE_BYTES, PART_BYTES = 32 << 20, 2 << 20
 
-SLICED = "slice long, doc_id long, text string, words array<string>, word_counts array<long>, grams array<long>, gram_counts array<long>"
+SLICED = "slice long, texts binary, words array<string>, word_counts array<long>, grams array<long>, gram_counts array<long>"
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -67,23 +67,30 @@ class _Lists:
         different, place = np.unique(codes, return_inverse=True)
         n = np.bincount(place, weights=counts, minlength=len(different)).astype(np.int64)
         lists = [words["word"].to_pylist(), words["n_sum"].to_pylist(), different, n]
-        return _batch([number], [None], [None], *([values] for values in lists))
+        return _batch([number], [None], *([values] for values in lists))
 
 
 def _batch(*columns) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3]
+    kinds = [pa.int64(), pa.binary(), pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[field.split()[0] for field in SLICED.split(", ")])
 
 
+def _packed(batch: pa.RecordBatch) -> bytes:
+    """A batch as compressed bytes; whole texts are written and shuffled once, so their size counts."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All texts with the number of their slice, and a row with the lists of each slice."""
+    """Rows of packed ids and texts with the number of their slice, and a row with the lists of each slice."""
     number, lists = TaskContext.get().partitionId() << 32, _Lists()
     for batch in in_slices(batches, 1, PART_BYTES):
         if not batch.num_rows:
             continue
         lists.add(batch.column(1), batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64))
-        nothing = [None] * batch.num_rows
-        yield _batch([number] * batch.num_rows, batch.column(0), batch.column(1), *[nothing] * 4)
+        yield _batch([number], [_packed(batch.select([0, 1]))], *[[None]] * 4)
         if lists.size > SLICE_BYTES:
             yield lists.row(number)
             number, lists = number + 1, _Lists()
@@ -124,8 +131,8 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         n[place[is_word]], tree[place[~is_word]] = value[is_word], value[~is_word]
         base, codes = np.log10(n + 0.5) - scale, codes.to_numpy()
         done = []
-        rows = slice_rows.filter(pc.is_null(slice_rows["words"])).select(["doc_id", "text"])
-        for batch in in_slices(rows.to_batches(), 1, PART_BYTES):
+        for packed in slice_rows["texts"].drop_null():
+            batch = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
             size, lowered = batch.num_rows, _lowered(batch.column(1))
             of, words = _words(lowered)
             at = pc.index_in(words, value_set=names).to_numpy()
@@ -137,7 +144,7 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 "bits_per_byte": -sums * math.log2(10) / np.bincount(text, minlength=size)}))
         return pa.concat_tables(done)
 
-    return sliced.select("slice", "doc_id", "text", "words", "grams").groupBy("slice").cogroup(answers.groupBy("asked_by")).applyInArrow(
+    return sliced.select("slice", "texts", "words", "grams").groupBy("slice").cogroup(answers.groupBy("asked_by")).applyInArrow(
         summed, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
 
 
