@@ -5,6 +5,8 @@ Insults and their disguises are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,12 +38,8 @@ def test_toxicity_of_held_out_documents(spark, medium):
 
 @pytest.fixture(scope="module")
 def restorer():
-    words = "you are an idiot and such a moron what stupid words the other one said this is not worthless".split()
-    pairs = {}
-    for word in words:
-        for pair in map("".join, zip(" " + word, word + " ")):
-            pairs[pair] = pairs.get(pair, 0) + 1
-    return toxicity.Restorer(pairs)
+    words = "you are an idiot and such a moron what stupid words the other one said this is not worthless more on it did do i".split()
+    return toxicity.Restorer(toxicity.letter_sequences(dict.fromkeys(words, 20)))
 
 
 @pytest.mark.parametrize("token, words", [
@@ -52,13 +50,40 @@ def test_restored_words(restorer, token, words):
 
 
 def test_spaced_letters_become_a_word(restorer):
-    assert "idiot" in restorer.tokens("such an i d i o t he is")
+    assert [restorer.words(run) for run in toxicity.spaced_runs("such an i d i o t he is")] == [["idiot"]]
+
+
+def all_paths(restorer, text):
+    """Words of the cheapest way through the lattice, found by trying every one."""
+    best = (float("inf"), None)
+    for path in itertools.product(*(restorer.choices(text, i) for i in range(len(text)))):
+        words = "".join(letter for letter, _ in path).split()
+        cost = sum(extra for _, extra in path)
+        for word in words:
+            edged = f"<{word}>"
+            cost += sum(restorer.step(edged[max(i - toxicity.LOOK_BACK, 0) : i], edged[i]) for i in range(1, len(edged)))
+        best = min(best, (cost, words))
+    return best[1]
+
+
+@pytest.mark.parametrize("text", ["id iot", "stuupid", "stu-pid", "1d10t", "a m o r o n", "moree on", "s0 i d1d", "an!idiot", "i.d i-o.t", "--", "zzz q"])
+def test_decoding_equals_a_search_of_all_paths(restorer, text):
+    assert restorer.decode(text) == all_paths(restorer, text)
+
+
+@pytest.mark.parametrize("text, toxic", [
+    ("what a m o r o n", True), ("y o u i d i o t", True), ("such an id iot", True), ("stu-pid", True), ("stuupid words", True), ("you,1d10t!!", True),
+    ("i d i o o o t", True), ("one\nm\to r\to n", True), ("plan a b c or d", False), ("i did it", False), ("the more on it", False), ("a i o u", False), ("i do i", False),
+    ("i " * 300_000, False), ("i-" * 300_000, False), ("id " * 100_000 + "iot", True)])
+def test_disguises_are_seen_and_clean_text_is_not(restorer, text, toxic):
+    lexicon = {"idiot": 0.99, "idio*": 0.99, "moron": 0.99, "stupid": 0.99}
+    assert (toxicity.TokenWeights(restorer, lexicon).of(text) > 0) == toxic
 
 
 def test_letters_of_all_documents_are_known(spark):
     docs = spark.createDataFrame([(1, "plain words"), (2, "слово")], "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, label int"))
-    assert {"pl", "сл"} <= model.restorer.cost.keys()
+    assert model.restorer.count("pl") == model.restorer.count("сл") == 1
 
 
 @pytest.mark.parametrize("size", [1, 10])

@@ -1,13 +1,14 @@
 """Toxicity of whole texts, after undoing disguises of words.
 
 Writers hide insults by look-alike characters (``1d10t``), by spacing
-(``i d i o t``) and by repetition (``idiooot``).  Each disguised word is a
-lattice of the letters that its characters may stand for, and the Viterbi path
-under a character model of the corpus restores it.  A word that could be
-nothing but itself has a lattice of one path and is taken as it stands.
+(``i d i o t``, ``id iot``, ``id-iot``) and by repetition (``idiooot``).
+Disguised text is a lattice: a character stands for itself, for a letter it
+looks like, or for nothing, and a space or mark ends a word or doesn't.  The
+Viterbi path under a character model of the corpus restores the words.
 
 Scores come from a lexicon of words and word beginnings that labelled toxic
-texts use and clean ones don't.
+texts use and clean ones don't.  Only places whose letters can give such a
+term are decoded; the others can't change a score.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,75 +33,133 @@ from tradewind.session import materialize
 #: Letters that look-alike characters may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
-#: Costs, in nats: a look-alike for its letter; and for nothing: a look-alike, a mark, a letter of a long run, of a pair.
-SWAPPED, LOOKALIKE_DROPPED, MARK_DROPPED, RUN_DROPPED, PAIR_DROPPED = 1.0, 12.0, 0.5, 0.2, 6.0
+#: Costs, in nats: a look-alike for its letter or for a word's end; and for nothing: a look-alike, a mark, a letter of a long run, of a pair.
+SWAPPED, LOOKALIKE_ENDS, LOOKALIKE_DROPPED, MARK_DROPPED, RUN_DROPPED, PAIR_DROPPED = 1.0, 4.0, 12.0, 0.5, 0.2, 6.0
+#: Costs of a space that ends no word: between single characters, and beside a longer part.
+SPACED_OUT, SPLIT = 2.0, 7.0
+#: Letters that the character model looks back, weight of the shorter context, and chance of a letter never seen.
+LOOK_BACK, SHORTER, UNSEEN = 4, 1.0, 1e-4
+#: Cells that count letter sequences.  All sequences count; those that share a cell add up, so the model's size is fixed.
+CELLS = 1 << 20
 #: Labelled texts to learn from at most, the same ones in every run.
 TRAINING_DOCUMENTS = 30_000
-#: Lengths of word beginnings that may enter the lexicon, and its largest size.
-BEGINNINGS, LEXICON = (4, 5, 6), 20_000
+#: Lengths of word beginnings that may enter the lexicon.
+BEGINNINGS = (4, 5, 6)
 #: Share of texts with an insult that are labelled toxic, the least share for a term, and log odds that any given term is one.
 HIT, LEAST_SHARE, PRIOR = 0.97, 0.9, -9.0
 REMEMBERED = 500_000
 
 _TAIL = re.compile(r"(?:([^\w\s])\1+|[^\w\s$@+|])+$")
 _HEAD = re.compile(r"^[^\w\s$@!|+(]+")
-_REPEAT = re.compile(r"(.)\1\1")
-_MARKS = re.compile(r"[^\w$@!|+(]+")
-_SPACED = re.compile(r" \S \S(?: \S)+(?= )")
+_REPEAT = re.compile(r"(.)\1")
+_REPEATS = re.compile(r"(.)\1+")
+_SPACED = re.compile(r"(?<= )\S \S(?: \S)+(?= )")
+_PARTS = re.compile(r"[\W_]")
+_SAME_SHAPE = str.maketrans({"l": "i"} | {char: letters[0] for char, letters in LOOKALIKES.items()})
+
+
+def _cell(letters: str) -> int:
+    return zlib.crc32(letters.encode("utf-8", "surrogatepass")) % CELLS
+
+
+def letter_sequences(words: dict[str, int]) -> Counter[int]:
+    """How often each cell's letter sequences occur in words, given with their counts; ``<`` and ``>`` are a word's edges."""
+    sequences: Counter[str] = Counter()
+    for word, n in words.items():
+        if word.isalpha():
+            edged = f"<{word}>"
+            for end in range(2, len(edged) + 1):
+                for start in range(max(end - 1 - LOOK_BACK, 0), end):
+                    sequences[edged[start:end]] += n
+            sequences[""] += n * (len(word) + 1)
+            sequences["<"] += n
+    cells: Counter[int] = Counter()
+    for letters, n in sequences.items():
+        cells[_cell(letters)] += n
+    return cells
 
 
 class Restorer:
-    """Finds the plain words behind a token; ``pairs`` counts which letter follows which, a space being a word's edge."""
-
-    def __init__(self, pairs: dict[str, int]) -> None:
-        before = Counter()
-        for pair, n in pairs.items():
-            before[pair[0]] += n
-        letters = len(before) + 1
-        self.cost = {pair: -math.log((n + 0.1) / (before[pair[0]] + 0.1 * letters)) for pair, n in pairs.items()}
-        self.unseen = {a: -math.log(0.1 / (n + 0.1 * letters)) for a, n in before.items()}
-
-    def _step(self, a: str, b: str) -> float:
-        return self.cost.get(a + b) or self.unseen.get(a, 5.0)
-
-    def decode(self, token: str) -> str:
-        """The likeliest letters behind a lower-case token."""
-        paths: dict[str, tuple[float, str]] = {" ": (0.0, "")}
-        for i, char in enumerate(token):
-            if char.isalpha():
-                options = [(char, 0.0)]
-                drop = None
-                if i and token[i - 1] == char:
-                    drop = RUN_DROPPED if char * 3 in token[max(i - 2, 0) : i + 3] else PAIR_DROPPED
-            else:
-                options = [(letter, SWAPPED) for letter in LOOKALIKES.get(char, "")]
-                drop = LOOKALIKE_DROPPED if options else MARK_DROPPED
-            reached = {} if drop is None else {last: (cost + drop, word) for last, (cost, word) in paths.items()}
-            for letter, extra in options:
-                cost, word = min((cost + self._step(last, letter), word) for last, (cost, word) in paths.items())
-                if letter not in reached or cost + extra < reached[letter][0]:
-                    reached[letter] = cost + extra, word + letter
+    """Finds the plain words behind disguised text; ``cells`` has the counts of :func:`letter_sequences`."""
+
+    def __init__(self, cells: dict[int, int]) -> None:
+        self.counts = np.zeros(CELLS, np.int64)
+        self.counts[list(cells.keys())] = list(cells.values())
+        self.costs: dict[str, float] = {}
+
+    def count(self, letters: str) -> int:
+        """How often a letter sequence occurs in the corpus."""
+        return int(self.counts[_cell(letters)])
+
+    def step(self, before: str, letter: str) -> float:
+        """Cost of ``letter`` after the letters ``before``."""
+        if (known := self.costs.get(before + letter)) is not None:
+            return known
+        chance = UNSEEN
+        for start in range(len(before), -1, -1):
+            context = before[start:]
+            chance = (self.count(context + letter) + SHORTER * chance) / (self.count(context) + SHORTER)
+        if len(self.costs) > REMEMBERED:
+            self.costs.clear()
+        self.costs[before + letter] = cost = -math.log(min(chance, 1.0))
+        return cost
+
+    @staticmethod
+    def choices(text: str, i: int) -> list[tuple[str, float]]:
+        """What character ``i`` may stand for, with costs: a letter, a word's end (a space), or nothing."""
+        char = text[i]
+        if char.isalpha():
+            apart = 2 if i and not text[i - 1].isalnum() else 1
+            if i < apart or text[i - apart] != char:
+                return [(char, 0.0)]
+            around = text[max(i - 2 * apart, i % apart) : i + 2 * apart + 1 : apart]
+            return [(char, 0.0), ("", RUN_DROPPED if char * 3 in around else PAIR_DROPPED)]
+        if char in LOOKALIKES:
+            return [*((letter, SWAPPED) for letter in LOOKALIKES[char]), (" ", LOOKALIKE_ENDS), ("", LOOKALIKE_DROPPED)]
+        if char.isspace():
+            spaced_out = text[i - 2 : i - 1] in ("", " ") and text[i + 2 : i + 3] in ("", " ")
+            return [(" ", 0.0), ("", SPACED_OUT if spaced_out else SPLIT)]
+        return [(" ", 0.0), ("", MARK_DROPPED)]
+
+    def decode(self, text: str) -> list[str]:
+        """The likeliest words behind lower-case text."""
+        # By the letters that the next one depends on: cost, and what was read, last letter first
+        paths: dict[str, tuple[float, tuple | None]] = {"<": (0.0, None)}
+        for i in range(len(text)):
+            reached: dict[str, tuple[float, tuple | None]] = {}
+            for letter, extra in self.choices(text, i):
+                for before, (cost, read) in paths.items():
+                    cost += extra
+                    if letter == " ":
+                        after = "<"
+                        if before != "<":
+                            cost += self.step(before, ">")
+                    elif letter:
+                        after = (before + letter)[-LOOK_BACK:]
+                        cost += self.step(before, letter)
+                    else:
+                        after = before
+                    if after not in reached or cost < reached[after][0]:
+                        reached[after] = cost, (letter, read) if letter else read
             paths = reached
-        return min((cost + self._step(last, " "), word) for last, (cost, word) in paths.items())[1]
-
-    def words(self, token: str) -> list[str]:
-        """Plain words behind a lower-case token without white space."""
-        if token.isalpha():
-            plain = [token]
-        else:
-            core = _HEAD.sub("", _TAIL.sub("", token))
-            parts = [part for part in _MARKS.split(core) if part]
-            plain = parts if any(len(part) > 2 for part in parts) else [core]
-        disguised = lambda word: not word.isalpha() or _REPEAT.search(word)
-        return [self.decode(w) if disguised(w) else w for w in plain if any(map(str.isalpha, w))]
-
-    def tokens(self, text: str | None) -> list[str]:
-        """Lower-case tokens of a text; letters set apart by spaces are added as one more token each run."""
-        text = (text or "").lower()
-        tokens = text.split()
-        if _SPACED.search(text := f" {text} "):
-            tokens += [run.replace(" ", "") for run in _SPACED.findall(text)]
-        return tokens
+        read = min(((cost + (self.step(before, ">") if before != "<" else 0.0), read) for before, (cost, read) in paths.items()), key=lambda path: path[0])[1]
+        letters = []
+        while read:
+            letter, read = read
+            letters.append(letter)
+        return "".join(reversed(letters)).split()
+
+    def words(self, text: str) -> list[str]:
+        """Plain words behind a lower-case token, or behind several with spaces between."""
+        core = _HEAD.sub("", _TAIL.sub("", text))
+        if not any(map(str.isalpha, core)):
+            return []
+        return [core] if core.isalpha() and not _REPEAT.search(core) else self.decode(core)
+
+
+def spaced_runs(text: str) -> list[str]:
+    """Runs of three or more single characters with spaces between, in text with single spaces."""
+    return _SPACED.findall(f" {text} ")
 
 
 def _terms(word: str) -> list[str]:
@@ -107,23 +167,20 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
 
 
-def letter_pairs(texts: DataFrame) -> dict[str, int]:
-    """How often each letter follows another within the words of ``text``."""
+def letter_counts(texts: DataFrame) -> dict[int, int]:
+    """Counts of all letter sequences within the words of ``text``, by cell."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: Counter[str] = Counter()
+        cells: Counter[int] = Counter()
         for batch in in_slices(batches, 0):
             words: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
                 words.update((text or "").lower().split())
-            for word, n in words.items():
-                if word.isalpha():
-                    for pair in map("".join, zip(" " + word, word + " ")):
-                        pairs[pair] += n
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs.keys(), pa.string()), "n": pa.array(pairs.values(), pa.int64())})
+            cells.update(letter_sequences(words))
+        yield pa.RecordBatch.from_pydict({"cell": pa.array(cells.keys(), pa.int64()), "n": pa.array(cells.values(), pa.int64())})
 
-    rows = texts.select("text").mapInArrow(counted, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return {r.pair: r.n for r in rows.orderBy(F.desc("n"), "pair").limit(LEXICON).collect()}
+    rows = texts.select("text").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return dict(zip(rows["cell"].to_pylist(), rows["n"].to_pylist()))
 
 
 def learn_lexicon(texts: DataFrame, restorer: Restorer) -> dict[str, float]:
@@ -138,15 +195,21 @@ def learn_lexicon(texts: DataFrame, restorer: Restorer) -> dict[str, float]:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = Counter(), Counter()
         seen: Counter[str] = Counter()
+        restored: dict[str, list[str]] = {}
         for batch in in_slices(batches, 0):
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                tokens = restorer.tokens(text)
+                tokens = (text or "").lower().split()
+                tokens += spaced_runs(" ".join(tokens))
                 before = dict(zip(tokens, ["", *tokens]))
-                terms = {term: before[token] for token in before for word in restorer.words(token) for term in _terms(word)}
+                for token in before.keys() - restored.keys():
+                    restored[token] = [term for word in restorer.words(token) for term in _terms(word)]
+                terms = {term: last for token, last in before.items() for term in restored[token]}
                 counts[label].update(terms.keys())
                 if label:
                     for term, last in terms.items():
                         seen[term] |= 1 << zlib.crc32(last.encode("utf-8", "surrogatepass")) % 63
+                if len(restored) > REMEMBERED:
+                    restored.clear()
         terms = list(counts[0].keys() | counts[1].keys())
         for start in range(0, len(terms), 10_000):
             part = terms[start : start + 10_000]
@@ -162,8 +225,74 @@ def learn_lexicon(texts: DataFrame, restorer: Restorer) -> dict[str, float]:
     weight = F.when(F.col("toxic") > 0, F.least("toxic", "settings") / F.col("toxic")).otherwise(1.0)
     odds = PRIOR + weight * (F.col("toxic") * math.log(HIT / usual) + F.col("clean") * math.log((1 - HIT) / (1 - usual)))
     share = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("clean") + 0.5)
-    found = terms.select("term", odds.alias("odds"), share.alias("share")).where((F.col("odds") >= 0) & (F.col("share") >= LEAST_SHARE))
-    return {r.term: r.share for r in found.orderBy(F.desc("odds"), "term").limit(LEXICON).collect()}
+    found = terms.select("term", share.alias("share")).where((odds >= 0) & (share >= LEAST_SHARE))
+    return {r.term: r.share for r in found.collect()}
+
+
+def shape(text: str) -> str:
+    """Letters that disguises leave alike: look-alikes as letters, no marks, no repetition."""
+    return _REPEATS.sub(r"\1", "".join(char for char in text.translate(_SAME_SHAPE) if char.isalpha()))
+
+
+class Openings(dict):
+    """For each token, the shape of its last part if a term may begin there and go on in the next token, else ''."""
+
+    def __init__(self, terms: Iterable[str]) -> None:
+        self.terms = {shape(term) for term in terms} - {""}
+        self.lengths = sorted(set(map(len, self.terms)))
+        self.heads = {term[:n] for term in self.terms for n in range(1, len(term))}
+
+    def begins(self, letters: str) -> bool:
+        """Whether a term's shape begins ``letters``."""
+        return any(letters[:n] in self.terms for n in self.lengths)
+
+    def possible(self, text: str) -> bool:
+        """Whether any path through the lattice of ``text`` can have a word that begins like a term."""
+        if not self.terms:
+            return False
+        letters, starts = [], {0}
+        for char in text:
+            same = char.translate(_SAME_SHAPE)
+            if same.isalpha() and letters[-1:] != [same]:
+                letters.append(same)
+            if not char.isalnum():
+                # The next letter may repeat the last one, or be one that the mark stands for
+                starts |= {len(letters), max(len(letters) - 1, 0)}
+        whole = "".join(letters)
+        return any(self.begins(whole[start : start + self.lengths[-1]]) for start in starts)
+
+    def __missing__(self, token: str) -> str:
+        last = shape(_PARTS.split(_TAIL.sub("", token))[-1])
+        opening = last if last in self.heads and not self.begins(last) else ""
+        if len(token) < 64:
+            self[token] = opening
+        return opening
+
+    def joined(self, tokens: list[str]) -> list[str]:
+        """Neighbouring tokens that give a term if the spaces between them are dropped, with all single characters around them."""
+        found, done, taken = [], 0, 0
+        for i, letters in enumerate(map(self.__getitem__, tokens)):
+            if not letters or i < done:
+                continue
+            opening = letters
+            for j in range(i + 1, len(tokens)):
+                letters = shape(letters + tokens[j])
+                if letters == opening == self[tokens[j]]:
+                    # A repeated token: starting there would give the same letters
+                    done = j + 1
+                    continue
+                if self.begins(letters):
+                    first, end = i, j + 1
+                    while first > taken and len(tokens[first - 1]) == 1:
+                        first -= 1
+                    while end < len(tokens) and len(tokens[end]) == 1:
+                        end += 1
+                    found.append(" ".join(tokens[first:end]))
+                    done = taken = end
+                    break
+                if letters not in self.heads:
+                    break
+        return found
 
 
 class TokenWeights(dict):
@@ -171,20 +300,24 @@ class TokenWeights(dict):
 
     def __init__(self, restorer: Restorer, lexicon: dict[str, float]) -> None:
         self.restorer, self.lexicon = restorer, lexicon
+        self.openings = Openings(lexicon)
 
     def __missing__(self, token: str) -> float:
         known = self.lexicon
-        found = [known[term] for word in self.restorer.words(token) for term in _terms(word) if term in known]
+        words = self.restorer.words(token) if self.openings.possible(token) else []
+        found = [known[term] for word in words for term in _terms(word) if term in known]
         weight = -math.log(1 - HIT * max(found)) if found else 0.0
         if len(token) < 64:
             self[token] = weight
         return weight
 
-    def of(self, tokens: Iterable[str]) -> float:
-        """Weight of all different tokens of a text."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        return sum(map(self.__getitem__, set(tokens)))
+    def of(self, text: str | None) -> float:
+        """Weight of all different tokens of a text, and of those that belong together."""
+        for remembered in (self, self.openings):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
+        tokens = (text or "").lower().split()
+        return sum(map(self.__getitem__, {*tokens, *self.openings.joined(tokens)}))
 
 
 @dataclass(frozen=True)
@@ -199,7 +332,7 @@ class ToxicityModel:
     def score(self, texts: list[str | None]) -> list[float]:
         """Probability of label 1 for each text."""
         weights = per_worker(self.name, lambda: TokenWeights(self.restorer, self.lexicon))
-        return [1 - (1 - self.rest) * math.exp(-weights.of(self.restorer.tokens(text))) for text in texts]
+        return [1 - (1 - self.rest) * math.exp(-weights.of(text)) for text in texts]
 
 
 def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -222,7 +355,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = labels.where("label in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "label")
     chosen = materialize(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS), "examples")
     known = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label")), "example-texts")
-    restorer = Restorer(letter_pairs(texts))
+    restorer = Restorer(letter_counts(texts))
     lexicon = learn_lexicon(known, restorer)
     plain = _scored(known.select(F.col("label").cast("long").alias("key"), "text"), ToxicityModel(restorer, lexicon, 0.0)).where("score = 0")
     missed = plain.agg(F.sum("key").alias("toxic"), F.count("*").alias("n")).first()
@@ -232,7 +365,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, score, predicted)`` for every document; ``score`` is the probability of label 1.
 
-    The model is that of :func:`fit_toxicity`.  A null text counts as empty.
+    The model is that of :func:`fit_toxicity`.  A null text counts as empty,
+    repeated rows get one score each, and an empty table gives no rows.
     """
     model = fit_toxicity(docs, labels, id_col, text_col)
     scores = _scored(docs.select(docs[id_col].cast("long").alias("key"), docs[text_col].alias("text")), model)
