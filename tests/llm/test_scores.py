@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,7 +78,16 @@ def test_decoding_equals_a_search_of_all_paths(restorer, text):
     ("i " * 300_000, False), ("i-" * 300_000, False), ("id " * 100_000 + "iot", True)])
 def test_disguises_are_seen_and_clean_text_is_not(restorer, text, toxic):
     lexicon = {"idiot": 0.99, "idio*": 0.99, "moron": 0.99, "stupid": 0.99}
-    assert (toxicity.TokenWeights(restorer, lexicon).of(text) > 0) == toxic
+    assert (toxicity.TokenWeights(restorer, lexicon).of(pa.array([text]))[0] > 0) == toxic
+
+
+def test_tokens_not_looked_at_have_no_terms(restorer):
+    lexicon = {"idiot": 0.99, "idio*": 0.99, "moron": 0.99, "on": 0.99, "глуп": 0.99}
+    weights = toxicity.TokenWeights(restorer, lexicon)
+    tokens = ["".join(letters) for n in (1, 2, 3, 4) for letters in itertools.product("imo1-.!г", repeat=n)] + ["idiots", "iddiot", "more", "x-idiot", "stupid", ""]
+    look = weights.openings.worth_a_look(pa.array(tokens))
+    assert not any(weights[token] or weights.openings[token] for token, looked in zip(tokens, look) if not looked)
+    assert not look[tokens.index("stupid")]
 
 
 def test_letters_of_all_documents_are_known(spark):

@@ -18,11 +18,13 @@ import re
 import uuid
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,8 @@ BEGINNINGS = (4, 5, 6)
 #: Share of texts with an insult that are labelled toxic, the least share for a term, and log odds that any given term is one.
 HIT, LEAST_SHARE, PRIOR = 0.97, 0.9, -9.0
 REMEMBERED = 500_000
+#: Bytes of text to split into tokens at once.
+SLICE_BYTES = 8 << 20
 
 _TAIL = re.compile(r"(?:([^\w\s])\1+|[^\w\s$@+|])+$")
 _HEAD = re.compile(r"^[^\w\s$@!|+(]+")
@@ -58,33 +62,54 @@ _PARTS = re.compile(r"[\W_]")
 _SAME_SHAPE = str.maketrans({"l": "i"} | {char: letters[0] for char, letters in LOOKALIKES.items()})
 
 
+#: An odd number whose powers spread the letters of a sequence over 64 bits; the upper 20 of them are its cell.
+_SPREAD = 0x9E3779B97F4A7C15
+
+
 def _cell(letters: str) -> int:
-    return zlib.crc32(letters.encode("utf-8", "surrogatepass")) % CELLS
+    spread = 0
+    for letter in letters:
+        spread = (spread + ord(letter)) * _SPREAD % (1 << 64)
+    return spread * CELLS >> 64
 
 
-def letter_sequences(words: dict[str, int]) -> Counter[int]:
+def letter_sequences(words: dict[str, int]) -> np.ndarray:
     """How often each cell's letter sequences occur in words, given with their counts; ``<`` and ``>`` are a word's edges."""
-    sequences: Counter[str] = Counter()
-    for word, n in words.items():
-        if word.isalpha():
-            edged = f"<{word}>"
-            for end in range(2, len(edged) + 1):
-                for start in range(max(end - 1 - LOOK_BACK, 0), end):
-                    sequences[edged[start:end]] += n
-            sequences[""] += n * (len(word) + 1)
-            sequences["<"] += n
-    cells: Counter[int] = Counter()
-    for letters, n in sequences.items():
-        cells[_cell(letters)] += n
-    return cells
+    counts = np.zeros(CELLS)
+    known = [word for word in words if word.isalpha()]
+    lengths = np.fromiter(map(len, known), np.int64, len(known)) + 2
+    times = np.fromiter(map(words.__getitem__, known), np.float64, len(known))
+    counts[_cell("")] = times @ (lengths - 1)
+    # In parts of about a million letters, so that what is worked out for each letter stays small
+    parts = np.flatnonzero(np.diff(np.cumsum(lengths) >> 20, prepend=-1))
+    for start, end in zip(parts, [*parts[1:], len(known)]):
+        letters = np.frombuffer("".join(f"<{word}>" for word in known[start:end]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        left = np.repeat(np.cumsum(lengths[start:end]), lengths[start:end]) - np.arange(len(letters))
+        weights = np.repeat(times[start:end], lengths[start:end])
+        spread = np.zeros(len(letters), np.uint64)
+        for length in range(1, LOOK_BACK + 2):
+            # Sequences of this length, by their first letter; those that would run past their word's end go
+            spread = (spread[: len(letters) - length + 1] + letters[length - 1 :]) * np.uint64(_SPREAD)
+            inside = left[: len(spread)] >= length
+            cells = (spread[inside] >> np.uint64(65 - CELLS.bit_length())).view(np.int64)
+            counts += np.bincount(cells, weights[: len(spread)][inside], CELLS)
+    return counts.astype(np.int64)
+
+
+def split_texts(texts: pa.Array) -> pa.ListArray:
+    """Lower-case tokens of each text; a null text has none."""
+    return pc.utf8_split_whitespace(pc.utf8_lower(pc.utf8_trim_whitespace(texts.fill_null(""))))
+
+
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 class Restorer:
-    """Finds the plain words behind disguised text; ``cells`` has the counts of :func:`letter_sequences`."""
+    """Finds the plain words behind disguised text; ``counts`` are those of :func:`letter_sequences`."""
 
-    def __init__(self, cells: dict[int, int]) -> None:
-        self.counts = np.zeros(CELLS, np.int64)
-        self.counts[list(cells.keys())] = list(cells.values())
+    def __init__(self, counts: np.ndarray) -> None:
+        self.counts = counts
         self.costs: dict[str, float] = {}
 
     def count(self, letters: str) -> int:
@@ -151,10 +176,16 @@ class Restorer:
 
     def words(self, text: str) -> list[str]:
         """Plain words behind a lower-case token, or behind several with spaces between."""
+        if word := undisguised(text):
+            return [word]
         core = _HEAD.sub("", _TAIL.sub("", text))
-        if not any(map(str.isalpha, core)):
-            return []
-        return [core] if core.isalpha() and not _REPEAT.search(core) else self.decode(core)
+        return self.decode(core) if any(map(str.isalpha, core)) else []
+
+
+def undisguised(token: str) -> str:
+    """The word of a lower-case token that can't be read in another way, else ''."""
+    core = token if token.isalpha() else _HEAD.sub("", _TAIL.sub("", token))
+    return core if core.isalpha() and not _REPEAT.search(core) else ""
 
 
 def spaced_runs(text: str) -> list[str]:
@@ -167,65 +198,91 @@ def _terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
 
 
-def letter_counts(texts: DataFrame) -> dict[int, int]:
+def letter_counts(texts: DataFrame) -> np.ndarray:
     """Counts of all letter sequences within the words of ``text``, by cell."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells: Counter[int] = Counter()
-        for batch in in_slices(batches, 0):
-            words: Counter[str] = Counter()
-            for text in batch.column(0).to_pylist():
-                words.update((text or "").lower().split())
-            cells.update(letter_sequences(words))
-        yield pa.RecordBatch.from_pydict({"cell": pa.array(cells.keys(), pa.int64()), "n": pa.array(cells.values(), pa.int64())})
+        counts = np.zeros(CELLS, np.int64)
+        words: Counter[str] = Counter()
+        for batch in in_slices(batches, 0, SLICE_BYTES):
+            found = split_texts(batch.column(0)).flatten().value_counts()
+            words.update(dict(zip(_strings(found.field("values")), found.field("counts").to_numpy().tolist())))
+            if len(words) > REMEMBERED:
+                counts += letter_sequences(words)
+                words.clear()
+        counts += letter_sequences(words)
+        cells = counts.nonzero()[0]
+        yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
 
     rows = texts.select("text").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    return dict(zip(rows["cell"].to_pylist(), rows["n"].to_pylist()))
+    counts = np.zeros(CELLS, np.int64)
+    counts[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    return counts
 
 
-def learn_lexicon(texts: DataFrame, restorer: Restorer) -> dict[str, float]:
-    """For terms that are likely insults, the share of texts with the term that are toxic.
+def _text_counts(texts: DataFrame, terms_of: Callable[[], Callable[[str], Iterable[str]]], settings: bool = False) -> DataFrame:
+    """``(term, texts)``: in how many texts a term occurs; with ``settings``, also after how many different words, as marked in 63 bits.
 
-    ``texts`` has ``(text, label)``.  Toxic texts count for a term by the
-    different words that precede it (as marked in 64 bits), so the many copies
-    of one text don't make all its words look toxic.  Clean texts are scaled by
-    the same factor, so equal shares count alike however many texts there are.
+    ``terms_of`` makes, in each task, the function that gives a token's terms.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: tuple[Counter, Counter] = Counter(), Counter()
+        found = lru_cache(REMEMBERED)(terms_of())
+        counts: Counter[str] = Counter()
         seen: Counter[str] = Counter()
-        restored: dict[str, list[str]] = {}
-        for batch in in_slices(batches, 0):
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                tokens = (text or "").lower().split()
+        for batch in in_slices(batches, 0, SLICE_BYTES):
+            for tokens in split_texts(batch.column(0)).to_pylist():
                 tokens += spaced_runs(" ".join(tokens))
-                before = dict(zip(tokens, ["", *tokens]))
-                for token in before.keys() - restored.keys():
-                    restored[token] = [term for word in restorer.words(token) for term in _terms(word)]
-                terms = {term: last for token, last in before.items() for term in restored[token]}
-                counts[label].update(terms.keys())
-                if label:
+                terms = {term: last for token, last in dict(zip(tokens, ["", *tokens])).items() for term in found(token)}
+                counts.update(terms.keys())
+                if settings:
                     for term, last in terms.items():
-                        seen[term] |= 1 << zlib.crc32(last.encode("utf-8", "surrogatepass")) % 63
-                if len(restored) > REMEMBERED:
-                    restored.clear()
-        terms = list(counts[0].keys() | counts[1].keys())
+                        seen[term] |= 1 << zlib.crc32(last.encode()) % 63
+        terms = list(counts)
         for start in range(0, len(terms), 10_000):
             part = terms[start : start + 10_000]
-            yield pa.RecordBatch.from_pydict({"term": part} | {k: pa.array([c[t] for t in part], pa.int64()) for k, c in zip(("clean", "toxic", "seen"), (*counts, seen))})
+            yield pa.RecordBatch.from_pydict({"term": part, "texts": [counts[term] for term in part], "seen": [seen[term] for term in part]})
+
+    rows = texts.select("text").mapInArrow(counted, "term string, texts long, seen long").groupBy("term")
+    return rows.agg(F.sum("texts").alias("texts"), F.bit_count(F.bit_or("seen")).alias("settings")) if settings else rows.agg(F.sum("texts").alias("texts"))
 
+
+def learn_lexicon(texts: DataFrame, restorer: Restorer) -> dict[str, float]:
+    """For terms that are likely insults, the share of texts with the term that are toxic.
+
+    ``texts`` has ``(text, label)``.  Toxic texts count for a term by the
+    different words that precede it, so the many copies of one text don't make
+    all its words look toxic.  Clean texts are scaled by the same factor, so
+    equal shares count alike however many texts there are.
+
+    Clean texts only speak against a term.  So their undisguised words are
+    counted first, and disguises are then undone for the few terms left.
+    """
     totals = {int(r.label): r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, everything = totals.get(1, 0), sum(totals.values())
     if not toxic:
         return {}
     usual = min(toxic / everything, 0.9)
-    terms = texts.select("text", "label").mapInArrow(counted, "term string, clean long, toxic long, seen long").groupBy("term").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("seen")).alias("settings"))
-    weight = F.when(F.col("toxic") > 0, F.least("toxic", "settings") / F.col("toxic")).otherwise(1.0)
-    odds = PRIOR + weight * (F.col("toxic") * math.log(HIT / usual) + F.col("clean") * math.log((1 - HIT) / (1 - usual)))
-    share = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("clean") + 0.5)
-    found = terms.select("term", share.alias("share")).where((odds >= 0) & (share >= LEAST_SHARE))
+    clean = texts.where("label = 0")
+
+    def likely(terms: DataFrame, against: DataFrame) -> DataFrame:
+        n, settings, others = F.col("texts"), F.col("settings"), F.coalesce("others", F.lit(0))
+        odds = PRIOR + F.least(n, settings) / n * (n * math.log(HIT / usual) + others * math.log((1 - HIT) / (1 - usual)))
+        share = (n + 0.5) / (n + others + 0.5)
+        joined = terms.join(against.withColumnRenamed("texts", "others"), "term", "left")
+        return joined.where((odds >= 0) & (share >= LEAST_SHARE)).select("term", "texts", "settings", share.alias("share"))
+
+    def all_terms() -> Callable[[str], list[str]]:
+        return lambda token: [term for word in restorer.words(token) for term in _terms(word)]
+
+    def undisguised_terms() -> Callable[[str], list[str]]:
+        return lambda token: _terms(word) if (word := undisguised(token)) else []
+
+    left = materialize(likely(_text_counts(texts.where("label = 1"), all_terms, settings=True), _text_counts(clean, undisguised_terms)), "terms")
+    terms = dict.fromkeys((r.term for r in left.collect()), 1.0)
+    if not terms:
+        return {}
+    found = likely(left.drop("share"), _text_counts(clean, lambda: TokenWeights(restorer, terms).terms))
     return {r.term: r.share for r in found.collect()}
 
 
@@ -234,6 +291,21 @@ def shape(text: str) -> str:
     return _REPEATS.sub(r"\1", "".join(char for char in text.translate(_SAME_SHAPE) if char.isalpha()))
 
 
+def _ascii_shapes() -> np.ndarray:
+    """For each byte of UTF-8, the number of the letter that :func:`shape` makes of it, 0 if it drops it, 32 if that takes a closer look."""
+    numbers = np.zeros(256, np.uint8)
+    for byte in range(128):
+        letter = shape(chr(byte))
+        numbers[byte] = 32 if letter and not chr(byte).isalnum() else ord(letter) - 96 if "a" <= letter <= "z" else 0
+    numbers[128:] = 32
+    return numbers
+
+
+def _first_four(letters: str) -> int:
+    """Up to four plain letters as digits of a number, filled up with zeros."""
+    return sum(ord(letter) - 96 << 5 * (3 - i) for i, letter in enumerate(letters[:4]))
+
+
 class Openings(dict):
     """For each token, the shape of its last part if a term may begin there and go on in the next token, else ''."""
 
@@ -241,11 +313,39 @@ class Openings(dict):
         self.terms = {shape(term) for term in terms} - {""}
         self.lengths = sorted(set(map(len, self.terms)))
         self.heads = {term[:n] for term in self.terms for n in range(1, len(term))}
+        # By the number of a token's first four letters: whether a term can begin there
+        self.firsts = np.zeros(1 << 20, bool)
+        for letters in self.terms | self.heads:
+            if re.fullmatch("[a-z]+", letters[:4]):
+                first = _first_four(letters)
+                self.firsts[first : first + (1 << 5 * max(4 - len(letters), 0) if letters in self.terms else 1)] = True
 
     def begins(self, letters: str) -> bool:
         """Whether a term's shape begins ``letters``."""
         return any(letters[:n] in self.terms for n in self.lengths)
 
+    def worth_a_look(self, tokens: pa.StringArray) -> np.ndarray:
+        """For each token, False if it surely gives no term and opens none, as its first four letters show."""
+        ends = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset :][: len(tokens) + 1]
+        data = np.frombuffer(tokens.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        token_of = np.repeat(np.arange(len(tokens)), np.diff(ends))
+        numbers = _SHAPES[data]
+        look = np.zeros(len(tokens), bool)
+        look[token_of[numbers == 32]] = True
+        # Marks between letters divide a token into parts
+        look[token_of[1:][(numbers[:-1] == 0) & (numbers[1:] > 0) & (token_of[:-1] == token_of[1:])]] = True
+
+        letters, token_of = numbers[numbers > 0].astype(np.int32), token_of[numbers > 0]
+        new = np.ones(len(letters), bool)
+        new[1:] = (letters[1:] != letters[:-1]) | (token_of[1:] != token_of[:-1])
+        letters, token_of = letters[new] & 31, token_of[new]
+        four = letters << 15
+        for i in (1, 2, 3):
+            four[:-i] += np.where(token_of[i:] == token_of[:-i], letters[i:], 0) << 5 * (3 - i)
+        first = np.diff(token_of, prepend=-1) > 0
+        look[token_of[first][self.firsts[four[first]]]] = True
+        return look
+
     def possible(self, text: str) -> bool:
         """Whether any path through the lattice of ``text`` can have a word that begins like a term."""
         if not self.terms:
@@ -268,13 +368,16 @@ class Openings(dict):
             self[token] = opening
         return opening
 
-    def joined(self, tokens: list[str]) -> list[str]:
-        """Neighbouring tokens that give a term if the spaces between them are dropped, with all single characters around them."""
+    def joined(self, tokens: list[str], starts: Iterable[int]) -> list[str]:
+        """Neighbouring tokens that give a term if the spaces between them are dropped, with all single characters around them.
+
+        ``starts`` are the places of tokens where a term may begin.
+        """
         found, done, taken = [], 0, 0
-        for i, letters in enumerate(map(self.__getitem__, tokens)):
-            if not letters or i < done:
+        for i in starts:
+            if i < done:
                 continue
-            opening = letters
+            letters = opening = self[tokens[i]]
             for j in range(i + 1, len(tokens)):
                 letters = shape(letters + tokens[j])
                 if letters == opening == self[tokens[j]]:
@@ -295,6 +398,9 @@ class Openings(dict):
         return found
 
 
+_SHAPES = _ascii_shapes()
+
+
 class TokenWeights(dict):
     """For each token, the log by which it lowers the odds that a text is clean; worked out when first asked for."""
 
@@ -302,22 +408,48 @@ class TokenWeights(dict):
         self.restorer, self.lexicon = restorer, lexicon
         self.openings = Openings(lexicon)
 
+    def terms(self, token: str) -> list[str]:
+        """Terms of the lexicon behind a token, or behind several with spaces between."""
+        if word := undisguised(token):
+            words = [word]
+        else:
+            words = self.restorer.words(token) if self.openings.possible(token) else []
+        return [term for word in words for term in _terms(word) if term in self.lexicon]
+
     def __missing__(self, token: str) -> float:
-        known = self.lexicon
-        words = self.restorer.words(token) if self.openings.possible(token) else []
-        found = [known[term] for word in words for term in _terms(word) if term in known]
-        weight = -math.log(1 - HIT * max(found)) if found else 0.0
+        found = self.terms(token)
+        weight = -math.log(1 - HIT * max(map(self.lexicon.__getitem__, found))) if found else 0.0
         if len(token) < 64:
             self[token] = weight
         return weight
 
-    def of(self, text: str | None) -> float:
-        """Weight of all different tokens of a text, and of those that belong together."""
+    def of(self, texts: pa.Array) -> np.ndarray:
+        """For each text, the weight of all its different tokens, and of those that belong together."""
         for remembered in (self, self.openings):
             if len(remembered) > REMEMBERED:
                 remembered.clear()
-        tokens = (text or "").lower().split()
-        return sum(map(self.__getitem__, {*tokens, *self.openings.joined(tokens)}))
+        split = split_texts(texts)
+        tokens = split.flatten().dictionary_encode()
+        words, codes = _strings(tokens.dictionary), tokens.indices.to_numpy()
+        lengths = pc.list_value_length(split).to_numpy()
+        ends = np.cumsum(lengths)
+        text_of = np.repeat(np.arange(len(texts)), lengths)
+
+        look = self.openings.worth_a_look(tokens.dictionary).nonzero()[0].tolist()
+        weights, opening = np.zeros(len(words)), np.zeros(len(words), bool)
+        for code in look:
+            weights[code], opening[code] = self[words[code]], self.openings[words[code]] != ""
+        found = (weights[codes] > 0).nonzero()[0]
+        pairs = np.unique(np.stack([text_of[found], codes[found]]), axis=1)
+        total = np.bincount(pairs[0], weights[pairs[1]], len(texts))
+
+        starts = opening[codes].nonzero()[0]
+        with_starts, first = np.unique(text_of[starts], return_index=True)
+        for text, places in zip(with_starts.tolist(), np.split(starts, first[1:])):
+            begin = ends[text] - lengths[text]
+            joined = self.openings.joined([words[code] for code in codes[begin : ends[text]].tolist()], (places - begin).tolist())
+            total[text] += sum(map(self.__getitem__, set(joined)))
+        return total
 
 
 @dataclass(frozen=True)
@@ -329,18 +461,18 @@ class ToxicityModel:
     rest: float
     name: str = field(default_factory=lambda: f"toxicity {uuid.uuid4().hex}")
 
-    def score(self, texts: list[str | None]) -> list[float]:
+    def score(self, texts: pa.Array | list[str | None]) -> np.ndarray:
         """Probability of label 1 for each text."""
         weights = per_worker(self.name, lambda: TokenWeights(self.restorer, self.lexicon))
-        return [1 - (1 - self.rest) * math.exp(-weights.of(text)) for text in texts]
+        return 1 - (1 - self.rest) * np.exp(-weights.of(pa.array(texts, pa.string())))
 
 
 def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(key, score)`` for rows ``(key, text)``."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 1):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(batch.column(1).to_pylist()), pa.float64())], names=["key", "score"])
+        for batch in in_slices(batches, 1, SLICE_BYTES):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(batch.column(1)))], names=["key", "score"])
 
     return texts.mapInArrow(scored, "key long, score double")
 
