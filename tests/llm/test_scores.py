@@ -5,6 +5,7 @@ Insults and their disguises are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import itertools
 
 import numpy as np
@@ -115,3 +116,11 @@ def test_odd_rows(spark, score, known):
     rows = score(odd(spark), labels).collect()
     assert len(rows) == 6 and all(0 <= r.score <= 1 for r in rows)
     assert score(odd(spark).limit(0), labels).count() == 0
+
+
+def test_workers_keep_one_model_only(restorer):
+    for _ in range(3):
+        toxicity.ToxicityModel(restorer, {"idiot": 0.95}, 0.01).score(["you idiot"])
+    gc.collect()
+    kept = [found for found in gc.get_objects() if isinstance(found, toxicity.TokenWeights) and found.lexicon == {"idiot": 0.95}]
+    assert len(kept) == 1

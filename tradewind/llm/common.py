@@ -22,17 +22,20 @@ def fold_of(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def per_worker(name: str, make: Callable[[], object]) -> object:
-    """The value that ``make`` returns, made once per Python worker process.
+def per_worker(name: str, make: Callable[[], object], version: str = "") -> object:
+    """The value that ``make`` returns, made once per Python worker process and version.
 
     Functions travel to executors by value, so their globals last for one task
     only.  Tokenizer tables and caches of repeated words are worth keeping for
-    the tasks that follow in the same process.
+    the tasks that follow in the same process.  Workers outlive jobs, so only the
+    version asked for last is kept.
     """
     store = sys.modules.setdefault("tradewind_worker_state", types.ModuleType("tradewind_worker_state"))
-    if not hasattr(store, name):
-        setattr(store, name, make())
-    return getattr(store, name)
+    if getattr(store, name, (None,))[0] != version:
+        # The old one goes first, so that there is never room taken for two
+        setattr(store, name, (None,))
+        setattr(store, name, (version, make()))
+    return getattr(store, name)[1]
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:

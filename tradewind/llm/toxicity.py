@@ -19,7 +19,7 @@ import uuid
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 import numpy as np
@@ -51,7 +51,7 @@ BEGINNINGS = (4, 5, 6)
 HIT, LEAST_SHARE, PRIOR = 0.97, 0.9, -9.0
 REMEMBERED = 500_000
 #: Bytes of text to split into tokens at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _TAIL = re.compile(r"(?:([^\w\s])\1+|[^\w\s$@+|])+$")
 _HEAD = re.compile(r"^[^\w\s$@!|+(]+")
@@ -459,11 +459,11 @@ class ToxicityModel:
     restorer: Restorer
     lexicon: dict[str, float]
     rest: float
-    name: str = field(default_factory=lambda: f"toxicity {uuid.uuid4().hex}")
+    version: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def score(self, texts: pa.Array | list[str | None]) -> np.ndarray:
         """Probability of label 1 for each text."""
-        weights = per_worker(self.name, lambda: TokenWeights(self.restorer, self.lexicon))
+        weights = per_worker("toxicity", lambda: TokenWeights(self.restorer, self.lexicon), self.version)
         return 1 - (1 - self.rest) * np.exp(-weights.of(pa.array(texts, pa.string())))
 
 
@@ -489,9 +489,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     known = materialize(texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label")), "example-texts")
     restorer = Restorer(letter_counts(texts))
     lexicon = learn_lexicon(known, restorer)
-    plain = _scored(known.select(F.col("label").cast("long").alias("key"), "text"), ToxicityModel(restorer, lexicon, 0.0)).where("score = 0")
+    model = ToxicityModel(restorer, lexicon, 0.0)
+    plain = _scored(known.select(F.col("label").cast("long").alias("key"), "text"), model).where("score = 0")
     missed = plain.agg(F.sum("key").alias("toxic"), F.count("*").alias("n")).first()
-    return ToxicityModel(restorer, lexicon, ((missed.toxic or 0) + 0.1) / (missed.n + 10))
+    # The same version: workers go on with the weights that they have worked out
+    return replace(model, rest=((missed.toxic or 0) + 0.1) / (missed.n + 10))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
