@@ -112,6 +112,29 @@ def test_latest_value_pairing(spark):
     ]
 
 
+def test_runs_of_windows_pair_like_their_windows(spark):
+    at = lambda seconds: BASE + dt.timedelta(seconds=seconds)
+    runs = spark.createDataFrame(
+        [(at(10), "C2", "s", "X", 20, 70), (at(590), None, "s", "X", 5, 3), (at(600), "C1", "s", "X", 10, 2), (at(4000), "C1", "t", "X", 7, 1)],
+        "window_end timestamp, customer_id string, symbol string, industry string, total_shares long, windows int",
+    )
+    ends = F.expr("sequence(window_end, window_end + make_interval(0, 0, 0, 0, 0, 0, 10 * (windows - 1)), interval 10 seconds)")
+    each = runs.withColumn("window_end", F.explode(ends)).drop("windows")
+    news = spark.createDataFrame(
+        [("X", at(5), 1, "early"), ("X", at(595), 2, "n2"), ("X", at(600), 3, None), ("X", at(600), 4, "n4"), ("X", at(3000), 5, None)],
+        "industry string, arrival_ts timestamp, seq long, content string",
+    )
+    got = sorted(activity.pair_summaries_with_news(runs, news, ["seq"], 10).collect())
+    assert got == sorted(activity.pair_summaries_with_news(each, news, ["seq"]).collect())
+    lines = {r["event_no"]: r["line"] for r in got}
+    # 1 early news item, 59 + 1 summaries until 590 s, then n2
+    assert sorted(lines) == list(range(2, 82)) and lines[62] == "C2 purchased 20 related to news: n2"
+    assert [lines[n] for n in range(63, 68)] == [
+        "C2 purchased 20 related to news: n2", "C2 purchased 20 related to news: n4", "null purchased 5 related to news: n4",
+        "C1 purchased 10 related to news: n4", "C2 purchased 20 related to news: n4"]
+    assert lines[80] == "C2 purchased 20 related to news: n4" and lines[81] == "C1 purchased 7 related to news: n4"
+
+
 def test_routing_and_documents(spark):
     ts = [dt.datetime(2024, 1, 1, 8, 0, 0, 100000), dt.datetime(2024, 1, 1, 8, 0, 0, 900000)]
     trades = spark.createDataFrame(
