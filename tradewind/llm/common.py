@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Bytes of text to judge at once: a model's arrays for all tokens of a slice take many times the room of its texts.
+JUDGED_BYTES = 2 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
@@ -53,12 +56,12 @@ def in_slices(batches: Iterator[pa.RecordBatch], column: int, most_bytes: int =
 def where_score(docs: DataFrame, text_col: str, keep: Callable[[list[str | None]], list[bool]]) -> DataFrame:
     """Rows of ``docs`` whose text ``keep`` accepts, with all their columns.
 
-    Texts are judged where they are read, so no row is shuffled.
+    Texts are judged where they are read, a few at once, so no row is shuffled.
     """
     at = docs.columns.index(text_col)
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, at):
+        for batch in in_slices(batches, at, JUDGED_BYTES):
             yield batch.filter(pa.array(keep(batch.column(at).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(filtered, docs.schema)

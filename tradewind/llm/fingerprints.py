@@ -13,6 +13,8 @@ from tradewind.llm.common import in_slices
 
 #: Seed of the shingle hash; Spark's ``xxhash64`` has the same.
 SEED = 42
+#: Bytes of text to turn into Python strings at once.
+SLICE_BYTES = 2 << 20
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -41,7 +43,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id
     """``(doc_id, fp)`` for every document; ``fp`` holds the 64 bits as a long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 1):
+        for batch in in_slices(batches, 1, SLICE_BYTES):
             fps = [simhash(text, shingle_words) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps, pa.int64())], names=["doc_id", "fp"])
 
