@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +47,13 @@ def test_any_text(libraries, text):
     compare(libraries, text)
 
 
+def test_texts_coded_together(libraries):
+    ids, decoded = libraries[3].code(pa.array([*ODD, *ODD[::-1]]))
+    expected = [libraries[1].encode(text, add_special_tokens=False).ids for text in [*ODD, *ODD[::-1]]]
+    assert ids.to_pylist() == [" ".join(map(str, e)) for e in expected]
+    assert decoded.to_pylist() == [libraries[1].decode(e, skip_special_tokens=False) for e in expected]
+
+
 def test_most_words_need_no_full_merge(libraries):
     codec = WordCodec(WORDS)
     list(codec.encode(["the quick brown fox jumps over the lazy dog and runs away"]))
