@@ -14,6 +14,8 @@ that one task weighs; what lies above the branches has a fixed size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,18 +25,25 @@ from pyspark.sql import functions as F
 DEPTH, BRANCH = 4, 2
 #: Stands before and behind each text; UTF-8 has no such byte.
 BORDER = 0xFF
+#: Grams that are put together at once.
+PIECE = 1 << 18
+
 
+def grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram of every byte of the texts and of the end of each, and the text it is in, ``PIECE`` at a time.
 
-def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of every byte of the texts and of the end of each, and the text it is in."""
-    data = np.frombuffer((bytes([BORDER]) * DEPTH).join([b"", *texts, b""]), dtype=np.uint8).astype(np.int64)
-    sizes = np.array([len(text) + 1 for text in texts], dtype=np.int64)
-    text = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(text)) + DEPTH + text * (DEPTH - 1)
-    code = data[at]
-    for back in range(1, DEPTH + 1):
-        code |= data[at - back] << 8 * (DEPTH + 1 - back)
-    return code, text
+    A gram takes eight times the room of its byte, and more while it is put together.
+    """
+    data = np.frombuffer((bytes([BORDER]) * DEPTH).join([b"", *texts, b""]), dtype=np.uint8)
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    for start in range(0, ends[-1], PIECE):
+        stop = min(start + PIECE, ends[-1])
+        text = np.repeat(np.arange(len(texts)), np.diff(np.clip(ends, start, stop), prepend=start))
+        at = np.arange(start, stop) + DEPTH + text * (DEPTH - 1)
+        code = data[at].astype(np.int64)
+        for back in range(1, DEPTH + 1):
+            code |= data[at - back].astype(np.int64) << 8 * (DEPTH + 1 - back)
+        yield code, text
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:

@@ -26,6 +26,8 @@ from tradewind.session import materialize
 END = "\n"
 #: Bytes of text that list their words and grams together, and that are taken apart at once.
 SLICE_BYTES, PART_BYTES = 32 << 20, 2 << 20
+#: Words or grams that a slice may list more than once before they are added up.
+LISTED = 1 << 18
 
 SLICED = "slice long, texts binary, words array<string>, word_counts array<long>, grams array<long>, gram_counts array<long>"
 
@@ -55,24 +57,35 @@ class _Lists:
         rows, words = _words(lowered)
         coded = words.dictionary_encode()
         n = np.bincount(coded.indices.to_numpy(), weights=learn[rows], minlength=len(coded.dictionary))
-        self.words.append(pa.table({"word": coded.dictionary, "n": n.astype(np.int64)}))
-        code, text = grams(lowered.cast(pa.binary()).to_pylist())
-        for learned in (False, True):
-            different, n = np.unique(code[learn[text] == learned], return_counts=True)
-            self.grams.append((different, n * learned))
+        self.words = _merged([*self.words, pa.table({"of": coded.dictionary, "n": n.astype(np.int64)})])
+        for code, text in grams(lowered.cast(pa.binary()).to_pylist()):
+            for learned in (False, True):
+                different, n = np.unique(code[learn[text] == learned], return_counts=True)
+                self.grams = _merged([*self.grams, pa.table({"of": different, "n": n * learned})])
 
     def row(self, number: int) -> pa.RecordBatch:
-        words = pa.concat_tables(self.words).group_by("word").aggregate([("n", "sum")])
-        codes, counts = map(np.concatenate, zip(*self.grams))
-        different, place = np.unique(codes, return_inverse=True)
-        n = np.bincount(place, weights=counts, minlength=len(different)).astype(np.int64)
-        lists = [words["word"].to_pylist(), words["n_sum"].to_pylist(), different, n]
-        return _batch([number], [None], *([values] for values in lists))
+        words, codes = _summed(self.words), _summed(self.grams).sort_by("of")
+        return _batch([number], [None], *(_listed(table[column]) for table in (words, codes) for column in ("of", "n")))
+
+
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(tables).group_by("of", use_threads=False).aggregate([("n", "sum")]).rename_columns(["of", "n"])
+
+
+def _merged(tables: list[pa.Table]) -> list[pa.Table]:
+    """The same counts in one table once those behind the first outgrow it, so that lists never take much more room than their sum."""
+    rows = sum(table.num_rows for table in tables[1:])
+    return [_summed(tables)] if rows > max(tables[0].num_rows, LISTED) else tables
+
+
+def _listed(values: pa.ChunkedArray) -> pa.Array:
+    """All values as the list of a single row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values.combine_chunks())
 
 
 def _batch(*columns) -> pa.RecordBatch:
     kinds = [pa.int64(), pa.binary(), pa.list_(pa.string()), *[pa.list_(pa.int64())] * 3]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[field.split()[0] for field in SLICED.split(", ")])
+    return pa.RecordBatch.from_arrays([pa.array(c, k) if isinstance(c, list) else c for c, k in zip(columns, kinds)], names=[field.split()[0] for field in SLICED.split(", ")])
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
@@ -136,12 +149,13 @@ def text_scores(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             size, lowered = batch.num_rows, _lowered(batch.column(1))
             of, words = _words(lowered)
             at = pc.index_in(words, value_set=names).to_numpy()
-            code, text = grams(lowered.cast(pa.binary()).to_pylist())
-            sums = np.bincount(text, weights=tree[np.searchsorted(codes, code)], minlength=size)
+            sums, n_bytes = np.zeros(size), pc.binary_length(lowered).to_numpy() + 1
+            for code, text in grams(lowered.cast(pa.binary()).to_pylist()):
+                sums += np.bincount(text, weights=tree[np.searchsorted(codes, code)], minlength=size)
             done.append(pa.table({
                 "doc_id": batch.column(0), "n_tokens": np.bincount(of, minlength=size), "n_known": np.bincount(of, weights=n[at] > 0, minlength=size).astype(np.int64),
                 "train_tokens": np.full(size, train_tokens), "base_score": np.bincount(of, weights=base[at], minlength=size), "score": sums,
-                "bits_per_byte": -sums * math.log2(10) / np.bincount(text, minlength=size)}))
+                "bits_per_byte": -sums * math.log2(10) / n_bytes}))
         return pa.concat_tables(done)
 
     return sliced.select("slice", "texts", "words", "grams").groupBy("slice").cogroup(answers.groupBy("asked_by")).applyInArrow(
