@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import cards, documents as doc_fns, timestamps
 from tradewind.operators import keyed, leaderboard, windows
+from tradewind.operators.running import Running, running
 from tradewind.plans import activity, documents
 from tradewind.plans.volumes import change_log
 
@@ -83,6 +84,16 @@ def test_windows_of_a_key_are_cut_along_time(spark):
         assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_questions_get_the_running_values(spark):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, None), ("a", 31, 7), ("b", 50, 1)], "k string, t long, v long")
+    questions = spark.createDataFrame([("a", 0, "start"), ("a", 2, "mid"), ("a", 20, "gap"), ("a", 99, "end"), ("c", 5, "none")], "k string, t long, name string")
+    specs = [Running("total", "sum", F.col("v")), Running("latest", "last", F.col("v")), Running("rows", "count", F.col("v"))]
+    got = running(rows, ["k"], [F.col("t")], F.floor(F.col("t") / 10), specs, questions)
+    assert got.columns == ["k", "t", "v", "name", "total", "latest", "rows"] and got.count() == 9
+    answers = {r["name"]: (r["total"], r["latest"], r["rows"]) for r in got.where("name is not null").collect()}
+    assert answers == {"start": (None, None, 0), "mid": (5, 5, 1), "gap": (5, 5, 1), "end": (12, 7, 2), "none": (None, None, 0)}
+
+
 def test_parallel_reduce_equals_the_fold(spark):
     rows = [(n, "ab"[n % 7 == 0], chr(97 + n % 26)) for n in range(100)]
     df = spark.createDataFrame(rows, "i long, k string, v string")

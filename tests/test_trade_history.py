@@ -89,6 +89,20 @@ def test_news_impact_at_the_edges(spark):
     _same(got.collect(), [(partition, 0, *row) for partition in (0, 1) for row in rows])
 
 
+def test_news_impact_of_odd_rows(spark):
+    at = lambda seconds: BASE + dt.timedelta(seconds=seconds)
+    trades = [(at(0), 0, 0, "X", "A", 1, 1.0), (at(10), 0, 1, "X", "A", 10, None), (at(10), 0, 1, "X", "A", 10, None), (at(20), 0, 2, None, "A", 100, 2.0),
+              (at(20), 0, 3, "X", None, 1000, 3.0), (at(30), 0, 4, "X", "A", None, 4.0), (at(40), 0, 5, "X", "B", None, None)]
+    news = [(at(25), 0, 0, "X"), (at(25), 0, 0, "X"), (at(25), 0, 1, None), (at(35), 0, 2, "X")]
+    impact_of = lambda trades, news: impact.news_impact(
+        spark.createDataFrame(trades, "timestamp timestamp, partition int, offset long, industry string, symbol string, shares int, share_price double"),
+        spark.createDataFrame(news, "timestamp timestamp, partition int, offset long, industry string")).collect()
+    _same(impact_of(trades, news), [
+        (0, 0, "X", "A", 21, 0, None, 4.0), (0, 0, "X", "B", 0, 0, None, None), (0, 0, "X", None, 1000, 0, 3.0, None),
+        (0, 2, "X", "A", 21, 0, 4.0, None), (0, 2, "X", "B", 0, 0, None, None), (0, 2, "X", None, 1000, 0, 3.0, None)])
+    assert impact_of(trades, []) == impact_of([], news) == []
+
+
 def _queue(trades: list[tuple]) -> list[tuple]:
     """Match shares first in, first out; whichever side comes first waits."""
     waiting, out = {}, []

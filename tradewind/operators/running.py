Hold fewer look-ups in memory at once (news_impact_job)

Symptom: news_impact_job spills to disk when memory is short: 124 MB over 500,000 trade and 12,000 news messages with six tasks in a heap of 1.5 GB.
Evidence: Items were matched with symbols of three slots and then made distinct, all in one task. The look-ups, three for each item and symbol, were also sorted to summarise trades and again to be put together, both before a shuffle that they hardly shrink for.
Fix: Symbols are spread to neighbouring slots instead, so each pair arises once. Look-ups are passed to running() as questions, which stay out of its summaries, and are put together by a hash aggregate after their shuffle.
Effect: at 1 GB of input CPU 1527 -> 1006 s, shuffle 6.26 -> 2.76 GB, spill 1.09 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 973 -> 638 MB; at 6 GB of input CPU 7089 -> 3833 s, shuffle 33.51 -> 16.03 GB, spill 9.83 -> 0.00 GB, read 2.75 -> 2.49 GB, longest task 113 -> 45 s, peak JVM execution memory of a task 2685 -> 638 MB; with hot keys, at 1 GB of input CPU 1639 -> 904 s, shuffle 6.15 -> 2.76 GB, spill 1.25 -> 0.00 GB, read 0.47 -> 0.42 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 940 -> 638 MB.

@@ -134,6 +134,7 @@ def running(
     order: list[Column],
     bucket: Column,
     specs: list[Running],
+    questions: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per spec holding its running value per ``keys`` along ``order``.
 
@@ -142,9 +143,18 @@ def running(
     ``keys`` must not be null (callers filter or substitute first), so the
     carry join can use plain equality and keep the existing partitioning.
     ``bucket`` must be non-decreasing along ``order`` within a key.
+
+    ``questions`` are more rows, without values of their own, that are to get
+    the running values at their place in the order.  They may have other
+    columns than ``df`` and can outnumber it: they are left out when pieces
+    are summarised.
     """
     bcol = "__bucket"
-    based = df.withColumn(bcol, bucket)
+    valued = df.withColumn(bcol, bucket)
+    based = valued
+    if questions is not None:
+        questions = questions.withColumn(bcol, bucket)
+        based = valued.unionByName(questions, allowMissingColumns=True)
     piece = Window.partitionBy(*keys, bcol).orderBy(*order)
     piece_back = Window.partitionBy(*keys, bcol).orderBy(*[c.desc() for c in order])
     local_names = {s.out: f"__local_{s.out}" for s in specs}
@@ -153,9 +163,12 @@ def running(
     )
 
     order_key = F.struct(*order)
-    totals = based.groupBy(*keys, bcol).agg(
+    totals = valued.groupBy(*keys, bcol).agg(
         *[_piece_total(s, order_key).alias(f"__total_{s.out}") for s in specs]
     )
+    if questions is not None:
+        # Pieces that hold questions alone need the carried values too
+        totals = totals.join(questions.select(*keys, bcol).distinct(), on=[*keys, bcol], how="full")
     across = Window.partitionBy(*keys).orderBy(bcol)
     across_back = Window.partitionBy(*keys).orderBy(F.desc(bcol))
     carries = totals.select(
@@ -164,7 +177,7 @@ def running(
 
     joined = with_local.join(carries, on=[*keys, bcol], how="left")
     out = joined.select(
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in based.columns if c != bcol],
         *[
             _combine(s, F.col(local_names[s.out]), F.col(f"__carry_{s.out}")).alias(s.out)
             for s in specs

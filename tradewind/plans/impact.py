@@ -17,6 +17,9 @@ from tradewind.operators.running import Running, running, time_bucket
 from tradewind.plans.topics import decoded_news, topic_trades
 from tradewind.session import materialize
 
+#: Where a question lies in its item's range of time, in halves of the range from the item on.
+START, MIDDLE, END = -1, 0, 1
+
 
 def news_impact(trades: DataFrame, news: DataFrame, seconds: int = schemas.WINDOW_SECONDS) -> DataFrame:
     """Shares and last prices of each symbol in the ``seconds`` before and from each news item on.
@@ -28,26 +31,32 @@ def news_impact(trades: DataFrame, news: DataFrame, seconds: int = schemas.WINDO
     width = F.expr(f"interval {seconds} seconds")
     slot = F.floor(F.unix_micros("timestamp") / (seconds * 1_000_000))
     # An item can only concern symbols that trade in its own slot of time or a neighbouring one.
-    active = trades.select("industry", "symbol", slot.alias("slot")).distinct()
-    items = news.select("industry", F.col("timestamp").alias("news_time"), F.struct("partition", "offset").alias("item"),
-                        F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
-    asked = items.join(active, ["industry", "slot"]).select("industry", "symbol", "news_time", "item").distinct()
-    times = F.array(F.col("news_time") - width, F.col("news_time"), F.col("news_time") + width)
-    questions = asked.select("industry", "symbol", "news_time", "item", F.posexplode(times).alias("place", "timestamp"))
-    line = trades.select("industry", "symbol", "timestamp", "partition", "offset", F.col("shares").cast("long").alias("shares"),
+    active = trades.select("industry", "symbol", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")).distinct()
+    items = news.select("industry", "partition", "offset", F.col("timestamp").alias("news_time"), slot.alias("slot")).distinct()
+    # Few symbols make many questions, so their partitions must not be merged by size.
+    partitions = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = items.join(active.repartition(partitions, "industry", "slot"), ["industry", "slot"])
+    away = width * F.col("place")
+    questions = asked.withColumn("place", F.explode(F.array(*map(F.lit, (START, MIDDLE, END))))).select(
+        "industry", "symbol", (F.col("news_time") + away).alias("timestamp"), "partition", "offset", "place")
+    line = trades.select("industry", "symbol", "timestamp", "partition", "offset", F.lit(None).cast("int").alias("place"), F.col("shares").cast("long").alias("shares"),
                          F.struct("timestamp", F.col("share_price").alias("price")).alias("trade"))
-    # Questions have no partition and, with nulls first, come before the trades of the same time.
-    along = running(line.unionByName(questions, allowMissingColumns=True), ["industry", "symbol"],
-                    [F.col("timestamp"), F.col("partition"), F.col("offset")], time_bucket(F.col("timestamp")),
-                    [Running("total", "sum", F.col("shares")), Running("last", "last", F.col("trade"))])
+    # Questions come before the trades of the same time.
+    order = [F.col("timestamp"), F.col("place").isNull(), F.col("partition"), F.col("offset")]
+    along = running(line, ["industry", "symbol"], order, time_bucket(F.col("timestamp")),
+                    [Running("total", "sum", F.col("shares")), Running("last", "last", F.col("trade"))], questions)
+    # The last trade counts if it lies in the half of the range that ends here.
+    near = (F.col("place") > START) & (F.col("last.timestamp") >= F.col("timestamp") - width)
+    answers = along.where("place is not null").select(
+        "partition", "offset", (F.col("timestamp") - away).alias("news_time"), "industry", "symbol", "place",
+        F.coalesce("total", F.lit(0)).alias("total"), near.alias("near"), F.when(near, F.col("last.price")).alias("price"))
+    # An item's answers come from different tasks; adding them up before the shuffle would only hold them in memory.
+    pair = ["partition", "offset", "news_time", "industry", "symbol"]
     at = lambda place, value: F.max(F.when(F.col("place") == place, F.col(value)))
-    found = along.where("item is not null").groupBy("industry", "symbol", "news_time", "item").agg(
-        *(F.coalesce(at(i, "total"), F.lit(0)).alias(f"total_{i}") for i in range(3)), at(1, "last").alias("before"), at(2, "last").alias("after"))
-    before = F.when(F.col("before.timestamp") >= F.col("news_time") - width, F.col("before"))
-    after = F.when(F.col("after.timestamp") >= F.col("news_time"), F.col("after"))
-    return found.where(before.isNotNull() | after.isNotNull()).select(
-        "item.partition", "item.offset", "industry", "symbol", (F.col("total_1") - F.col("total_0")).alias("shares_before"),
-        (F.col("total_2") - F.col("total_1")).alias("shares_after"), before["price"].alias("price_before"), after["price"].alias("price_after"))
+    found = answers.repartition(*pair).groupBy(*pair).agg(
+        (at(MIDDLE, "total") - at(START, "total")).alias("shares_before"), (at(END, "total") - at(MIDDLE, "total")).alias("shares_after"),
+        at(MIDDLE, "price").alias("price_before"), at(END, "price").alias("price_after"), F.max("near").alias("near"))
+    return found.where("near").select("partition", "offset", "industry", "symbol", "shares_before", "shares_after", "price_before", "price_after")
 
 
 def news_impact_job(spark: SparkSession, folder: str) -> DataFrame:
