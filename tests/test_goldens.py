@@ -84,6 +84,18 @@ def test_windows_of_a_key_are_cut_along_time(spark):
         assert sorted(got.collect()) == sorted(expected.collect())
 
 
+def test_windows_need_no_sums_per_pane(spark):
+    rows = [(0, "a", 5), (0, "a", 5), (3, "a", None), (3_595, "a", 7), (3_600, None, 1), (3_601, None, 2), (4_300, "b", None), (None, "a", 9), (90_000, "a", 4)]
+    data = [(None if s is None else BASE + dt.timedelta(seconds=s), k, v) for s, k, v in rows]
+    df = spark.createDataFrame(data, "t timestamp, k string, v int")
+    expected = df.groupBy(F.window("t", "600 seconds", "10 seconds").alias("w"), "k").agg(F.sum("v"), F.count("*")).select("w.start", "w.end", "k", "sum(v)", "count(1)")
+    rows_of = lambda frame: sorted(frame.collect(), key=str)
+    for piece in (3_600, 86_400):
+        got = windows.sliding_sums(df, F.col("t"), ["k"], F.col("v"), piece_seconds=piece, sum_panes=False)
+        assert rows_of(got) == rows_of(expected)
+    assert not windows.sliding_sums(df.limit(0), F.col("t"), ["k"], F.col("v"), sum_panes=False).collect()
+
+
 def test_questions_get_the_running_values(spark):
     rows = spark.createDataFrame([("a", 1, 5), ("a", 2, None), ("a", 31, 7), ("b", 50, 1)], "k string, t long, v long")
     questions = spark.createDataFrame([("a", 0, "start"), ("a", 2, "mid"), ("a", 20, "gap"), ("a", 99, "end"), ("c", 5, "none")], "k string, t long, name string")
